@@ -425,3 +425,44 @@ ORDER BY study_hours DESC, active_date NULLS LAST, school_id LIMIT 15"""
 )
 APPROX_LOGIN_ROLLUP_EXACT = LOGIN_ROLLUP
 APPROX_STUDY_ROLLUP_EXACT = STUDY_ROLLUP
+
+# --- lake and published outputs (row counts) ----------------------------------------------
+USERS_TABLE = (
+    "SELECT id, school_id, user_type_id, active, dummy, timezone('UTC', last_active) AS last_active FROM users"
+)
+LAKE_SCAN = with_pipeline(
+    """SELECT 'school_master' AS name, count(*)::BIGINT AS rows FROM schools
+UNION ALL SELECT 'user_counts', count(*)::BIGINT FROM user_counts
+UNION ALL SELECT 'login_rollup', count(*)::BIGINT FROM login_rollup
+UNION ALL SELECT 'study_rollup', count(*)::BIGINT FROM study_rollup"""
+)
+TRANSFORM_PUBLISH = with_pipeline(
+    """SELECT 'mart' AS output, count(*)::BIGINT AS rows FROM mart
+UNION ALL SELECT 'alerts', count(*)::BIGINT FROM alerts
+UNION ALL SELECT 'digest', 1::BIGINT
+UNION ALL SELECT 'transform_report', 1::BIGINT"""
+)
+PUBLISHED_SCAN = with_pipeline(
+    """SELECT 'mart' AS output, count(*)::BIGINT AS rows FROM mart
+UNION ALL SELECT 'alerts', count(*)::BIGINT FROM alerts
+UNION ALL SELECT 'digest', 1::BIGINT"""
+)
+DAILY_RUN = """SELECT * FROM (VALUES ('extract', 1, 'ok'), ('transform', 2, 'ok'), ('notify', 3, 'ok')) v(stage, position, status)"""
+MART_CSV_EXPORT = with_pipeline(
+    """SELECT 'school_id,degree_id,school_name,address,phone_number,email,has_package,school_code,school_type,'
+  || 'active_date,expired_date,active_curriculumn,npsn,onboard,is_ambasador,is_delete,npsn_duplicate_flag,'
+  || 'total_users,total_real_users,total_dummy,dummy_pct,real_siswa,total_siswa,real_guru,total_guru,'
+  || 'school_last_active,school_first_active,users_tracked,users_with_study,study_hours,total_duration_seconds,'
+  || 'last_study_date,contract_status,days_to_expire,days_since_last_active,days_since_last_study,'
+  || 'customer_age_days,acquisition_year,acquisition_month,degree,users_ever_login,engagement_tier,'
+  || 'is_ghost_school,churn_risk,school_size,renewal_risk_flag,mart_updated_at' AS header,
+  count(*)::BIGINT AS rows FROM mart"""
+)
+ALERTS_CSV_EXPORT = with_pipeline(
+    """SELECT 'school_id,school_name,degree,school_type,days_to_expire,engagement_tier,total_real_users,'
+  || 'alert_type,severity,alert_message,generated_at' AS header, count(*)::BIGINT AS rows FROM alerts"""
+)
+SEARCH_CSV_EXPORT = with_pipeline(
+    """SELECT 'school_name,degree,school_type,contract_status,days_to_expire,total_real_users,study_hours,'
+  || 'engagement_tier,churn_risk,acquisition_year' AS header, count(*)::BIGINT AS rows FROM selected"""
+)

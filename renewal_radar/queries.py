@@ -10,15 +10,22 @@ session's shared work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from renewal_radar import schemas
+
 from renewal_radar.functions.ordering import global_position
 from renewal_radar.operators import alerts as A
 from renewal_radar.operators import cleaning, digest, mart, notifications, rollups, serving
 from renewal_radar.schemas import SCHOOL_COLUMNS
 from renewal_radar.session import use_utc
 from renewal_radar.settings import DEFAULT_SETTINGS, Settings
+from renewal_radar.plans import dashboard, nightly
+from renewal_radar.sources import publish
+from renewal_radar.sources.store import VersionedStore, run_folder
 from renewal_radar.sources.tables import Sources, read_sources
 
 
@@ -264,11 +271,6 @@ def churn_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return digest.churn_distribution(_mart(spark, source_dir))
 
 
-def daily_digest(spark: SparkSession, source_dir: str) -> DataFrame:
-    scored = _mart(spark, source_dir)
-    return digest.daily_digest(scored, A.alerts(scored))
-
-
 # --- messages -------------------------------------------------------------------------
 
 
@@ -341,3 +343,115 @@ def top_study_hours(spark: SparkSession, source_dir: str) -> DataFrame:
 def school_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every school record removed by cleaning, with the first rule it failed."""
     return cleaning.school_quarantine(_sources(spark, source_dir).schools)
+
+
+def daily_digest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The digest as one nested row (summary, counts, top ten alerts)."""
+    scored = _mart(spark, source_dir)
+    return digest.daily_digest(scored, A.alerts(scored))
+
+
+# --- lake, publishing and daily runs ------------------------------------------------
+# These write under a fresh folder of the session's shared work folder, so
+# that every call starts from an empty lake and output area.
+
+
+def lake_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshot the four lake tables and return this run's audit rows."""
+    root = run_folder(spark, "lake_extract")
+    return nightly.lake_extract(spark, _sources(spark, source_dir), f"{root}/lake")
+
+
+def ingest_run_history(spark: SparkSession, source_dir: str, runs: int = 2) -> DataFrame:
+    """Extract ``runs`` times with distinct run times and return the stored history."""
+    root = run_folder(spark, "ingest_run_history")
+    sources = _sources(spark, source_dir)
+    for i in range(runs):
+        stamp = nightly.run_time_text(datetime(2024, 1, 31, 12, 0, i, tzinfo=timezone.utc))
+        nightly.lake_extract(spark, sources, f"{root}/lake", run_time=stamp)
+    return nightly.read_run_history(spark, f"{root}/lake")
+
+
+def lake_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the account counts as the ``user_counts`` snapshot and read it back."""
+    store = VersionedStore(spark, f"{run_folder(spark, 'lake_snapshot')}/lake")
+    store.write("user_counts", user_counts(spark, source_dir))
+    return store.read("user_counts", schemas.USER_COUNTS)
+
+
+def lake_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract, then register each snapshot under its name and count it through the view."""
+    root = run_folder(spark, "lake_scan")
+    nightly.lake_extract(spark, _sources(spark, source_dir), f"{root}/lake")
+    return nightly.lake_scan(spark, f"{root}/lake")
+
+
+def transform_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract, then build and publish mart, alerts, digest and report; return their row counts."""
+    folders = nightly.Folders.under(run_folder(spark, "transform_publish"))
+    nightly.lake_extract(spark, _sources(spark, source_dir), folders.lake)
+    return nightly.transform_publish(spark, folders.lake, folders.out)
+
+
+def daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole day: extract, transform and publish, message to the outbox; status per stage."""
+    folders = nightly.Folders.under(run_folder(spark, "daily_run"))
+    return nightly.daily_run(spark, _sources(spark, source_dir), folders)
+
+
+def rerun_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stop a daily run while it publishes, start it again with the same clock, count the outputs."""
+    folders = nightly.Folders.under(run_folder(spark, "rerun_after_stop"))
+    sources = _sources(spark, source_dir)
+    try:
+        nightly.daily_run(spark, sources, folders, stop_at="publish:alerts")
+    except nightly.RunStopped:
+        pass
+    nightly.daily_run(spark, sources, folders)
+    return nightly.published_row_counts(spark, folders.out)
+
+
+def digest_message(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The day's report text, written to an outbox and read back from it."""
+    out = f"{run_folder(spark, 'digest_message')}/out"
+    publish.write_json(VersionedStore(spark, out), publish.DIGEST_JSON, daily_digest(spark, source_dir))
+    return nightly.notify(spark, out).select("text")
+
+
+def _csv_export(spark: SparkSession, label: str, name: str, df: DataFrame) -> DataFrame:
+    store = VersionedStore(spark, f"{run_folder(spark, label)}/out")
+    result = publish.write_csv(store, name, df)
+    return spark.createDataFrame([(publish.csv_header(df), result.rows)], "header string, rows bigint")
+
+
+def mart_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the mart as CSV; return the header and the number of data lines."""
+    return _csv_export(spark, "mart_csv_export", publish.MART_CSV, _mart(spark, source_dir).select(*schemas.MART_COLUMNS))
+
+
+def alerts_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the alerts as CSV (without the sort columns); header only when there are none."""
+    published = _alerts(spark, source_dir).select(*schemas.PUBLISHED_ALERT_COLUMNS)
+    return _csv_export(spark, "alerts_csv_export", publish.ALERTS_CSV, published)
+
+
+def search_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the default search result as CSV."""
+    found = serving.school_search(_mart(spark, source_dir)).select(*serving.SEARCH_COLUMNS)
+    return _csv_export(spark, "search_csv_export", publish.SEARCH_CSV, found)
+
+
+def published_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish a run, then load the published mart, alerts and digest with declared schemas."""
+    folders = nightly.Folders.under(run_folder(spark, "published_scan"))
+    nightly.lake_extract(spark, _sources(spark, source_dir), folders.lake)
+    nightly.transform_publish(spark, folders.lake, folders.out)
+    return nightly.published_outputs(spark, folders.out)
+
+
+def dashboard_session(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish a run, then answer every dashboard panel for the default selection."""
+    folders = nightly.Folders.under(run_folder(spark, "dashboard_session"))
+    nightly.lake_extract(spark, _sources(spark, source_dir), folders.lake)
+    nightly.transform_publish(spark, folders.lake, folders.out)
+    return dashboard.dashboard_session(spark, folders.out)
