@@ -104,8 +104,13 @@ def drop_zero_day_contracts(schools: DataFrame) -> DataFrame:
 
 
 def surviving_schools(schools: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Schools that pass every rule, before the national-number flag."""
-    return with_reject_reason(schools, settings).where(F.col("reject_reason").isNull()).select(*SCHOOL_COLUMNS)
+    """Schools that pass every rule, before the national-number flag.
+
+    The plain ``is_delete = false`` test repeats the first rule in a form
+    the Parquet reader can use to skip row groups.
+    """
+    kept = drop_soft_deleted(schools)
+    return with_reject_reason(kept, settings).where(F.col("reject_reason").isNull()).select(*SCHOOL_COLUMNS)
 
 
 def school_quarantine(schools: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
