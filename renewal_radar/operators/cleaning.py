@@ -85,8 +85,8 @@ def with_reject_reason(schools: DataFrame, settings: Settings = DEFAULT_SETTINGS
 
 
 def drop_soft_deleted(schools: DataFrame) -> DataFrame:
-    """Keep ``is_delete = false``; true and NULL are dropped."""
-    return schools.where(false_if_null(F.col("is_delete") == F.lit(False)))
+    """Keep ``is_delete = false``; true and NULL are dropped (a NULL test fails a filter)."""
+    return schools.where(F.col("is_delete") == F.lit(False))
 
 
 def drop_test_accounts(schools: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
