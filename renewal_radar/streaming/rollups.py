@@ -1,20 +1,28 @@
 """Login and study rollups kept current from a stream of activity files.
 
 Activity rows arrive as Parquet files in a folder, read with Structured
-Streaming. Each micro-batch is joined to the (fixed) users table and
-reduced to per-(school, user) partials, which are merged into a per-user
-state table; the per-school rollup is then derived from that state. The
-distinct-user count needs the per-user state, which is why the merge is
-done in ``foreachBatch`` rather than by a streaming aggregation: Spark's
-streaming aggregation has no exact distinct count, and no watermark may
-drop late rows here.
-
-Exactly once: the stream's checkpoint records which files each batch
-read, and every batch writes its state and rollup under its batch id
-(``batch=<id>/attempt=<uuid>``, committed by Spark's ``_SUCCESS`` marker).
-A batch that is replayed after a stop recomputes from the last committed
-state before it and writes an identical copy, so no batch is lost or
-counted twice. Readers take the highest committed batch.
+Streaming and joined to the (fixed) users table. One streaming query
+keeps two kinds of state in Spark's state store:
+
+* a de-duplication on ``(school_id, user_id)``, which lets through only a
+  user's first row for a school, so summing those gives the exact
+  number of distinct users;
+* a per-school aggregation over the union of those first rows and all
+  rows, for the distinct count and the latest/earliest instants
+  (logins) or the duration sums (study).
+
+No watermark is set, so late rows always count; state holds one entry
+per school and user seen, which is what an exact distinct count needs.
+Each state update touches only the keys in the batch. A RocksDB state
+store (``spark.sql.streaming.stateStore.providerClass``) is the right
+choice when that state is large.
+
+Exactly once: the checkpoint records the files of every batch and the
+state after it. Each batch writes the full per-school rollup under its
+batch id (``batch=<id>/attempt=<uuid>``, committed by Spark's
+``_SUCCESS`` marker); a batch replayed after a stop recomputes the same
+rollup from the same state, so no batch is lost or counted twice.
+Readers take the highest committed batch.
 """
 
 from __future__ import annotations
@@ -23,7 +31,7 @@ import uuid
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -36,65 +44,69 @@ COMMIT_MARKER = "_SUCCESS"
 
 @dataclass(frozen=True)
 class RollupKind:
-    """How one activity table is reduced per user, merged, and rolled up per school."""
+    """How one activity table becomes a per-school rollup."""
 
     name: str
     source_schema: T.StructType
-    per_user: Callable[[DataFrame], DataFrame]
-    merge: Callable[[DataFrame], DataFrame]
-    per_school: Callable[[DataFrame], DataFrame]
-    state_schema: T.StructType
+    output_schema: T.StructType
+    measures: Callable[[], list[Column]]
+    aggregates: Callable[[], list[Column]]
+    distinct_name: str
 
 
-def _merge_logins(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("school_id", "user_id").agg(
-        F.max("user_last_active").alias("user_last_active"),
-        F.min("user_first_active").alias("user_first_active"),
-    )
+def _login_measures() -> list[Column]:
+    return [F.col("last_active").alias("_ts")]
 
 
-def _merge_study(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("school_id", "user_id").agg(
-        F.sum("user_duration").alias("user_duration"),
-        F.sum("user_sessions_timed").alias("user_sessions_timed"),
-        F.max("user_last_study").alias("user_last_study"),
-    )
+def _login_aggregates() -> list[Column]:
+    return [F.max("_ts").alias("school_last_active"), F.min("_ts").alias("school_first_active")]
+
+
+def _study_measures() -> list[Column]:
+    return [F.col("duration").alias("_duration"), F.col("created_at").alias("_ts")]
+
+
+def _study_aggregates() -> list[Column]:
+    total, timed = F.sum("_duration"), F.count("_duration")
+    return [
+        total.alias("total_duration_seconds"),
+        F.when(timed > 0, total / timed).alias("avg_duration_seconds"),
+        F.max("_ts").alias("last_study_date"),
+    ]
 
 
 LOGINS = RollupKind(
     name="login_rollup",
     source_schema=schemas.LOGINS,
-    per_user=rollups.login_user_rollup,
-    merge=_merge_logins,
-    per_school=rollups.login_rollup_from_users,
-    state_schema=T.StructType(
-        [
-            T.StructField("school_id", T.LongType()),
-            T.StructField("user_id", T.LongType()),
-            T.StructField("user_last_active", T.TimestampType()),
-            T.StructField("user_first_active", T.TimestampType()),
-        ]
-    ),
+    output_schema=schemas.LOGIN_ROLLUP,
+    measures=_login_measures,
+    aggregates=_login_aggregates,
+    distinct_name="users_tracked",
 )
 
 STUDY = RollupKind(
     name="study_rollup",
     source_schema=schemas.STUDY_SESSIONS,
-    per_user=rollups.study_user_rollup,
-    merge=_merge_study,
-    per_school=rollups.study_rollup_from_users,
-    state_schema=T.StructType(
-        [
-            T.StructField("school_id", T.LongType()),
-            T.StructField("user_id", T.LongType()),
-            T.StructField("user_duration", T.LongType()),
-            T.StructField("user_sessions_timed", T.LongType()),
-            T.StructField("user_last_study", T.TimestampType()),
-        ]
-    ),
+    output_schema=schemas.STUDY_ROLLUP,
+    measures=_study_measures,
+    aggregates=_study_aggregates,
+    distinct_name="users_with_study",
 )
 
 
+def streaming_rollup(activity: DataFrame, users: DataFrame, kind: RollupKind) -> DataFrame:
+    """The per-school rollup of a streaming activity DataFrame (stateful, no watermark)."""
+    joined = activity.join(rollups.tracked_users(users), "user_id", "inner")
+    measures = kind.measures()
+    nulls = [F.lit(None).cast(joined.select(m).schema[0].dataType).alias(joined.select(m).columns[0]) for m in measures]
+    firsts = joined.dropDuplicates(["school_id", "user_id"]).select("school_id", F.lit(1).alias("_new_user"), *nulls)
+    every = joined.select("school_id", F.lit(0).alias("_new_user"), *measures)
+    combined = firsts.unionByName(every).groupBy("school_id").agg(
+        F.sum("_new_user").cast("long").alias(kind.distinct_name), *kind.aggregates()
+    )
+    return combined.select(*kind.output_schema.fieldNames())
+
+
 class BatchVersions:
     """Committed per-batch copies of one table under ``<root>/batch=<id>/attempt=<uuid>``."""
 
@@ -110,8 +122,8 @@ class BatchVersions:
                 return status.getPath().toString()
         return None
 
-    def latest(self, before: int | None = None) -> str | None:
-        """Path of the highest committed batch (below ``before`` if given)."""
+    def latest(self) -> str | None:
+        """Path of the highest committed batch."""
         root = self._Path(self.root)
         if not self._fs.exists(root):
             return None
@@ -119,9 +131,7 @@ class BatchVersions:
         for status in self._fs.listStatus(root):
             leaf = status.getPath().getName()
             if status.isDirectory() and leaf.startswith("batch="):
-                batch_id = int(leaf.split("=", 1)[1])
-                if before is None or batch_id < before:
-                    batches.append((batch_id, status.getPath()))
+                batches.append((int(leaf.split("=", 1)[1]), status.getPath()))
         for _, path in sorted(batches, reverse=True):
             committed = self._committed(path)
             if committed:
@@ -129,26 +139,7 @@ class BatchVersions:
         return None
 
     def write(self, batch_id: int, df: DataFrame) -> None:
-        path = f"{self.root}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-
-
-def _merge_batch(spark: SparkSession, kind: RollupKind, users: DataFrame, state_root: str) -> Callable[[DataFrame, int], None]:
-    state = BatchVersions(spark, f"{state_root}/state")
-    rollup = BatchVersions(spark, f"{state_root}/rollup")
-    tracked = rollups.tracked_users(users)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        partials = kind.per_user(batch).join(tracked, "user_id", "inner").select(*kind.state_schema.fieldNames())
-        previous = state.latest(before=batch_id)
-        if previous is not None:
-            partials = spark.read.schema(kind.state_schema).parquet(previous).unionByName(partials)
-        merged = kind.merge(partials)
-        state.write(batch_id, merged)
-        stored = spark.read.schema(kind.state_schema).parquet(state.latest())
-        rollup.write(batch_id, kind.per_school(stored))
-
-    return handle
+        df.write.mode("errorifexists").parquet(f"{self.root}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
 
 
 def start_rollup_stream(
@@ -156,27 +147,35 @@ def start_rollup_stream(
     kind: RollupKind,
     incoming_dir: str,
     users: DataFrame,
-    state_root: str,
+    output_root: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream that keeps ``kind``'s rollup current from files landing in ``incoming_dir``."""
+    """Start the stream that keeps ``kind``'s rollup current from files landing in ``incoming_dir``.
+
+    With ``available_now`` the query processes everything that has arrived
+    (in batches of ``max_files_per_trigger`` files) and stops; started
+    again with the same checkpoint, it resumes with the files that came
+    since.
+    """
     reader = spark.readStream.schema(kind.source_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(incoming_dir)
-    writer = stream.writeStream.foreachBatch(_merge_batch(spark, kind, users, state_root)).option(
-        "checkpointLocation", checkpoint_dir
+    rollup = streaming_rollup(reader.parquet(incoming_dir), users, kind)
+    versions = BatchVersions(spark, output_root)
+    writer = (
+        rollup.writeStream.outputMode("complete")
+        .foreachBatch(lambda batch, batch_id: versions.write(batch_id, batch))
+        .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.queryName(f"{kind.name}_{uuid.uuid4().hex[:6]}").start()
 
 
-def current_rollup(spark: SparkSession, kind: RollupKind, state_root: str) -> DataFrame:
+def current_rollup(spark: SparkSession, kind: RollupKind, output_root: str) -> DataFrame:
     """The rollup as of the last committed batch (empty before the first)."""
-    path = BatchVersions(spark, f"{state_root}/rollup").latest()
-    schema = schemas.LOGIN_ROLLUP if kind is LOGINS else schemas.STUDY_ROLLUP
+    path = BatchVersions(spark, output_root).latest()
     if path is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+        return spark.createDataFrame([], kind.output_schema)
+    return spark.read.schema(kind.output_schema).parquet(path)
