@@ -147,17 +147,26 @@ def clean_schools(schools: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     return npsn_duplicate_flag(surviving_schools(schools, settings))
 
 
-def clean_user_counts(user_counts: DataFrame) -> DataFrame:
-    """Drop empty groups, cap dummies at the group size and derive ``real_users``.
+def drop_empty_user_groups(user_counts: DataFrame) -> DataFrame:
+    """Drop groups with ``user_count = 0`` (a NULL count stays)."""
+    return user_counts.where(~false_if_null(F.col("user_count") == 0))
 
-    ``real_users = max(active_count - dummy_count, 0)``; it subtracts all
-    dummies, active or not.
-    """
+
+def clamp_dummy_count(user_counts: DataFrame) -> DataFrame:
+    """Cap ``dummy_count`` at ``user_count``."""
     total, dummy = F.col("user_count"), F.col("dummy_count")
-    capped = F.when(false_if_null(dummy > total), total).otherwise(dummy)
-    kept = user_counts.where(~false_if_null(total == 0)).withColumn("dummy_count", capped)
+    return user_counts.withColumn("dummy_count", F.when(false_if_null(dummy > total), total).otherwise(dummy))
+
+
+def with_real_users(user_counts: DataFrame) -> DataFrame:
+    """``real_users = max(active_count - dummy_count, 0)``; it subtracts all dummies, active or not."""
     diff = F.col("active_count") - F.col("dummy_count")
-    return kept.withColumn("real_users", F.when(diff < 0, F.lit(0).cast("long")).otherwise(diff))
+    return user_counts.withColumn("real_users", F.when(diff < 0, F.lit(0).cast("long")).otherwise(diff))
+
+
+def clean_user_counts(user_counts: DataFrame) -> DataFrame:
+    """Drop empty groups, cap dummies at the group size and derive ``real_users``."""
+    return with_real_users(clamp_dummy_count(drop_empty_user_groups(user_counts)))
 
 
 def drop_future_activity(login_rollup: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -166,16 +175,20 @@ def drop_future_activity(login_rollup: DataFrame, settings: Settings = DEFAULT_S
     return rollup.where(~false_if_null(F.col("school_last_active") > ts_literal(settings.as_of_utc)))
 
 
-def clean_study_rollup(study_rollup: DataFrame) -> DataFrame:
-    """Drop rollups whose total is not positive (NULL stays) and add ``study_hours``.
-
-    ``study_hours`` is seconds / 3600 rounded to four decimals, halves to even.
-    """
+def drop_nonpositive_study(study_rollup: DataFrame) -> DataFrame:
+    """Drop study rollups whose total is 0 or negative; a NULL total stays."""
     rollup = coerce_timestamps(study_rollup, ("last_study_date",))
-    total = F.col("total_duration_seconds")
-    return rollup.where(~false_if_null(total <= 0)).withColumn(
-        "study_hours", round_half_even(total / F.lit(3600.0), 4)
-    )
+    return rollup.where(~false_if_null(F.col("total_duration_seconds") <= 0))
+
+
+def study_hours(total_seconds: Column) -> Column:
+    """Seconds as hours, rounded to four decimals, halves to even."""
+    return round_half_even(total_seconds / F.lit(3600.0), 4)
+
+
+def clean_study_rollup(study_rollup: DataFrame) -> DataFrame:
+    """Drop rollups whose total is not positive (NULL stays) and add ``study_hours``."""
+    return drop_nonpositive_study(study_rollup).withColumn("study_hours", study_hours(F.col("total_duration_seconds")))
 
 
 def _measure_rows(table: str, agg_row: DataFrame, measures: list[str]) -> DataFrame:

@@ -466,3 +466,33 @@ SEARCH_CSV_EXPORT = with_pipeline(
     """SELECT 'school_name,degree,school_type,contract_status,days_to_expire,total_real_users,study_hours,'
   || 'engagement_tier,churn_risk,acquisition_year' AS header, count(*)::BIGINT AS rows FROM selected"""
 )
+
+# --- single rules and scores ---------------------------------------------------------
+DROP_NONPOSITIVE_STUDY = with_pipeline(
+    "SELECT school_id, users_with_study, total_duration_seconds, avg_duration_seconds, "
+    "timezone('UTC', last_study_date) AS last_study_date FROM study_clean"
+)
+STUDY_HOURS = with_pipeline("SELECT school_id, total_duration_seconds, study_hours FROM study_clean")
+CONTRACT_STATUS = with_pipeline("SELECT school_id, timezone('UTC', expired_date) AS expired_date, contract_status FROM mart")
+DAY_METRICS = with_pipeline(
+    "SELECT school_id, days_to_expire, days_since_last_active, days_since_last_study, customer_age_days FROM mart"
+)
+ACQUISITION_PERIOD = with_pipeline(
+    "SELECT school_id, timezone('UTC', active_date) AS active_date, acquisition_year, acquisition_month FROM mart"
+)
+ACTIVITY_DEFAULTS = with_pipeline("SELECT school_id, users_tracked, users_ever_login, study_hours FROM mart")
+ENGAGEMENT_TIER = with_pipeline(
+    "SELECT school_id, study_hours, users_ever_login, days_since_last_active, engagement_tier FROM mart"
+)
+GHOST_FLAG = with_pipeline("SELECT school_id, contract_status, engagement_tier, is_ghost_school FROM mart")
+RENEWAL_RISK_FLAG = with_pipeline("SELECT school_id, contract_status, days_to_expire, renewal_risk_flag FROM mart")
+RUN_STAMP = with_pipeline(
+    """SELECT 'mart' AS "table", mart_updated_at AS stamp, count(*)::BIGINT AS rows FROM mart GROUP BY mart_updated_at
+UNION ALL SELECT 'alerts', generated_at, count(*)::BIGINT FROM alerts GROUP BY generated_at"""
+)
+RENEWAL_PIPELINE = RENEWAL_HORIZON_COUNTS
+DIGEST_JSON_EXPORT = with_pipeline(
+    """SELECT 'digest' AS document, (SELECT count(*) FROM mart)::BIGINT AS schools,
+  least((SELECT count(*) FROM alerts), 10)::BIGINT AS items
+UNION ALL SELECT 'transform_report', (SELECT count(*) FROM mart)::BIGINT, (SELECT count(*) FROM alerts)::BIGINT"""
+)

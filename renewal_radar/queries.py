@@ -455,3 +455,84 @@ def dashboard_session(spark: SparkSession, source_dir: str) -> DataFrame:
     nightly.lake_extract(spark, _sources(spark, source_dir), folders.lake)
     nightly.transform_publish(spark, folders.lake, folders.out)
     return dashboard.dashboard_session(spark, folders.out)
+
+
+# --- single rules and scores, one query each -------------------------------------
+
+
+def drop_nonpositive_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Study rollups with a positive (or NULL) total; columns as in the rollup."""
+    return cleaning.drop_nonpositive_study(study_rollup(spark, source_dir))
+
+
+def study_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per kept study rollup: total seconds and study hours (four decimals, halves to even)."""
+    kept = cleaning.clean_study_rollup(study_rollup(spark, source_dir))
+    return kept.select("school_id", "total_duration_seconds", "study_hours")
+
+
+def contract_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _mart(spark, source_dir).select("school_id", "expired_date", "contract_status")
+
+
+def day_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _mart(spark, source_dir).select(
+        "school_id", "days_to_expire", "days_since_last_active", "days_since_last_study", "customer_age_days"
+    )
+
+
+def acquisition_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _mart(spark, source_dir).select("school_id", "active_date", "acquisition_year", "acquisition_month")
+
+
+def activity_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _mart(spark, source_dir).select("school_id", "users_tracked", "users_ever_login", "study_hours")
+
+
+def engagement_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _mart(spark, source_dir).select(
+        "school_id", "study_hours", "users_ever_login", "days_since_last_active", "engagement_tier"
+    )
+
+
+def ghost_flag(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _mart(spark, source_dir).select("school_id", "contract_status", "engagement_tier", "is_ghost_school")
+
+
+def renewal_risk_flag(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _mart(spark, source_dir).select("school_id", "contract_status", "days_to_expire", "renewal_risk_flag")
+
+
+def run_stamp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clock stamp on every mart and alert row (one row per distinct stamp and table)."""
+    scored = _mart(spark, source_dir)
+    stamped = scored.select(F.lit("mart").alias("table"), F.col("mart_updated_at").alias("stamp")).unionByName(
+        A.alerts(scored).select(F.lit("alerts").alias("table"), F.col("generated_at").alias("stamp"))
+    )
+    return stamped.groupBy("table", "stamp").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def renewal_pipeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The digest's renewal pipeline: cumulative schools expiring within 30, 60 and 90 days."""
+    return renewal_horizon_counts(spark, source_dir)
+
+
+def digest_json_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the digest and the cleaning report as JSON (nulls kept), read both back, count them."""
+    store = VersionedStore(spark, f"{run_folder(spark, 'digest_json_export')}/out")
+    s = _sources(spark, source_dir)
+    inputs = mart.lake_inputs(s.schools, s.users, s.logins, s.study_sessions)
+    scored = mart.mart_from_lake(inputs)
+    alerted = A.alerts(scored)
+    report = cleaning.cleaning_report(
+        inputs.school_master, inputs.user_counts, inputs.login_rollup, inputs.study_rollup, scored, alerted
+    )
+    publish.write_json(store, publish.DIGEST_JSON, digest.daily_digest(scored, alerted))
+    publish.write_json(store, publish.REPORT_JSON, cleaning.report_document(report, DEFAULT_SETTINGS.run_stamp))
+    digest_back = publish.read_digest(store)
+    report_back = store.read(publish.REPORT_JSON, fmt="json")
+    return digest_back.select(
+        F.lit("digest").alias("document"), F.col("summary.total_schools").alias("schools"), F.size("top_alerts").cast("long").alias("items")
+    ).unionByName(
+        report_back.select(F.lit("transform_report").alias("document"), F.col("mart_rows").alias("schools"), F.col("alerts_rows").alias("items"))
+    )
