@@ -17,12 +17,17 @@ Each state update touches only the keys in the batch. A RocksDB state
 store (``spark.sql.streaming.stateStore.providerClass``) is the right
 choice when that state is large.
 
+Output (update mode): each batch writes only the schools whose rollup
+changed, tagged with the batch id, under ``batch=<id>/attempt=<uuid>``
+(committed by Spark's ``_SUCCESS`` marker). The current rollup is, per
+school, the row of the latest committed batch that touched it
+(``max_by`` over the batch id), so a batch costs in proportion to what
+it changed, not to the number of schools.
+
 Exactly once: the checkpoint records the files of every batch and the
-state after it. Each batch writes the full per-school rollup under its
-batch id (``batch=<id>/attempt=<uuid>``, committed by Spark's
-``_SUCCESS`` marker); a batch replayed after a stop recomputes the same
-rollup from the same state, so no batch is lost or counted twice.
-Readers take the highest committed batch.
+state after it. A batch replayed after a stop recomputes the same rows
+from the same state and writes an identical copy; readers use one
+committed copy per batch, so no batch is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -108,7 +113,7 @@ def streaming_rollup(activity: DataFrame, users: DataFrame, kind: RollupKind) ->
 
 
 class BatchVersions:
-    """Committed per-batch copies of one table under ``<root>/batch=<id>/attempt=<uuid>``."""
+    """Committed per-batch outputs under ``<root>/batch=<id>/attempt=<uuid>``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -117,29 +122,27 @@ class BatchVersions:
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def _committed(self, batch_dir) -> str | None:
-        for status in self._fs.listStatus(batch_dir):
+        for status in sorted(self._fs.listStatus(batch_dir), key=lambda st: st.getPath().getName()):
             if status.isDirectory() and self._fs.exists(self._Path(status.getPath(), COMMIT_MARKER)):
                 return status.getPath().toString()
         return None
 
-    def latest(self) -> str | None:
-        """Path of the highest committed batch."""
+    def committed(self) -> list[str]:
+        """One committed copy per batch, in batch order."""
         root = self._Path(self.root)
         if not self._fs.exists(root):
-            return None
+            return []
         batches = []
         for status in self._fs.listStatus(root):
             leaf = status.getPath().getName()
             if status.isDirectory() and leaf.startswith("batch="):
                 batches.append((int(leaf.split("=", 1)[1]), status.getPath()))
-        for _, path in sorted(batches, reverse=True):
-            committed = self._committed(path)
-            if committed:
-                return committed
-        return None
+        found = [self._committed(path) for _, path in sorted(batches)]
+        return [p for p in found if p]
 
     def write(self, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.root}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
+        tagged = df.withColumn("_batch", F.lit(batch_id).cast("long"))
+        tagged.write.mode("errorifexists").parquet(f"{self.root}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
 
 
 def start_rollup_stream(
@@ -165,7 +168,7 @@ def start_rollup_stream(
     rollup = streaming_rollup(reader.parquet(incoming_dir), users, kind)
     versions = BatchVersions(spark, output_root)
     writer = (
-        rollup.writeStream.outputMode("complete")
+        rollup.writeStream.outputMode("update")
         .foreachBatch(lambda batch, batch_id: versions.write(batch_id, batch))
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -174,8 +177,12 @@ def start_rollup_stream(
 
 
 def current_rollup(spark: SparkSession, kind: RollupKind, output_root: str) -> DataFrame:
-    """The rollup as of the last committed batch (empty before the first)."""
-    path = BatchVersions(spark, output_root).latest()
-    if path is None:
+    """Per school, the row of the latest committed batch that changed it (empty before the first)."""
+    paths = BatchVersions(spark, output_root).committed()
+    if not paths:
         return spark.createDataFrame([], kind.output_schema)
-    return spark.read.schema(kind.output_schema).parquet(path)
+    schema = T.StructType(kind.output_schema.fields + [T.StructField("_batch", T.LongType())])
+    changes = spark.read.schema(schema).parquet(*paths)
+    values = [c for c in kind.output_schema.fieldNames() if c != "school_id"]
+    latest = changes.groupBy("school_id").agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_row"))
+    return latest.select("school_id", *[F.col(f"_row.{c}").alias(c) for c in values])
