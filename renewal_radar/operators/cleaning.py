@@ -23,6 +23,7 @@ from renewal_radar.functions.expressions import (
     round_half_even,
     ts_literal,
 )
+from renewal_radar.functions.skew import split_hot_join
 from renewal_radar.schemas import SCHOOL_COLUMNS
 from renewal_radar.settings import DEFAULT_SETTINGS, Settings
 
@@ -125,21 +126,19 @@ def school_quarantine(schools: DataFrame, settings: Settings = DEFAULT_SETTINGS)
 def npsn_duplicate_flag(clean: DataFrame) -> DataFrame:
     """Add ``npsn_duplicate_flag``: true when another surviving school has exactly the same ``npsn``.
 
-    Counted with a ``groupBy(npsn)`` (map-side partial counts, so a number
-    shared by very many schools costs one row per task) and joined back to
-    the schools. The join is many-to-one on a possibly hot key; adaptive
-    skew handling splits the large side. NULL numbers never join and get
-    false. No row is removed.
+    Schools per number come from a ``groupBy(npsn)`` (map-side partial
+    counts, so a number shared by very many schools costs one row per
+    task), and the shared numbers are joined back. A number held by a large
+    share of the schools (say the empty text) would make that join one huge
+    task, so hot numbers are joined through a bounded broadcast
+    (``split_hot_join``). NULL numbers never join and get false. No row is
+    removed.
     """
-    shared = (
-        clean.where(F.col("npsn").isNotNull())
-        .groupBy("npsn")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select(F.col("npsn").alias("_shared_npsn"))
-    )
-    joined = clean.join(shared, clean["npsn"] == shared["_shared_npsn"], "left")
-    return joined.select(*[clean[c] for c in clean.columns], F.col("_shared_npsn").isNotNull().alias("npsn_duplicate_flag"))
+    counts = clean.where(F.col("npsn").isNotNull()).groupBy("npsn").agg(F.count(F.lit(1)).alias("_n"))
+    shared = counts.where(F.col("_n") > 1).select("npsn", F.lit(True).alias("_shared"))
+    joined = split_hot_join(clean, shared, "npsn", "left", counts=counts)
+    flag = F.coalesce(F.col("_shared"), F.lit(False)).alias("npsn_duplicate_flag")
+    return joined.select(*clean.columns, flag)
 
 
 def clean_schools(schools: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renewal_radar.functions.expressions import count_where
+from renewal_radar.functions.skew import split_hot_join
 
 
 def eligible_users(users: DataFrame) -> DataFrame:
@@ -59,13 +60,17 @@ def user_counts(users: DataFrame) -> DataFrame:
 
 
 def logins_by_school(logins: DataFrame, users: DataFrame) -> DataFrame:
-    """Each login of a tracked user, with that user's ``school_id``; repeats stay."""
-    return logins.join(tracked_users(users), "user_id", "inner").select("user_id", "school_id", "last_active")
+    """Each login of a tracked user, with that user's ``school_id``; repeats stay.
+
+    Row-level output, so the join cannot be pre-aggregated: accounts with a
+    large share of the rows are joined through a bounded broadcast.
+    """
+    return split_hot_join(logins, tracked_users(users), "user_id").select("user_id", "school_id", "last_active")
 
 
 def sessions_by_school(study_sessions: DataFrame, users: DataFrame) -> DataFrame:
     """Each study session of a tracked user, with that user's ``school_id``; repeats stay."""
-    return study_sessions.join(tracked_users(users), "user_id", "inner").select(
+    return split_hot_join(study_sessions, tracked_users(users), "user_id").select(
         "user_id", "school_id", "duration", "created_at"
     )
 
@@ -136,27 +141,29 @@ HLL_LG_K = 14
 
 
 def approx_login_rollup(logins: DataFrame, users: DataFrame) -> DataFrame:
-    """Login rollup with a sketch-based distinct user count per school.
+    """Login rollup with a sketch-based (HLL) distinct user count per school.
 
-    One aggregation by school after the join, merging mergeable HLL sketches
-    map-side; latest and earliest login stay exact.
+    The plan is the exact rollup's: activity is reduced per user first (a
+    hot account costs one row per task), joined to the users, then
+    aggregated per school, with mergeable HLL sketches built map-side in
+    place of the exact count. Latest and earliest login stay exact.
     """
-    joined = logins.join(tracked_users(users), "user_id", "inner")
-    return joined.groupBy("school_id").agg(
+    per_user = login_user_rollup(logins).join(tracked_users(users), "user_id", "inner")
+    return per_user.groupBy("school_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_K)).alias("users_tracked_approx"),
-        F.max("last_active").alias("school_last_active"),
-        F.min("last_active").alias("school_first_active"),
+        F.max("user_last_active").alias("school_last_active"),
+        F.min("user_first_active").alias("school_first_active"),
     )
 
 
 def approx_study_rollup(study_sessions: DataFrame, users: DataFrame) -> DataFrame:
     """Study rollup with a sketch-based distinct user count; durations stay exact."""
-    joined = study_sessions.join(tracked_users(users), "user_id", "inner")
-    timed = F.count("duration")
-    total = F.sum("duration")
-    return joined.groupBy("school_id").agg(
+    per_user = study_user_rollup(study_sessions).join(tracked_users(users), "user_id", "inner")
+    timed = F.sum("user_sessions_timed")
+    total = F.sum("user_duration")
+    return per_user.groupBy("school_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_K)).alias("users_with_study_approx"),
         total.alias("total_duration_seconds"),
         F.when(timed > 0, total / timed).alias("avg_duration_seconds"),
-        F.max("created_at").alias("last_study_date"),
+        F.max("user_last_study").alias("last_study_date"),
     )
