@@ -23,11 +23,13 @@ def work_dir(spark: SparkSession) -> str:
     as the session's checkpoint folder.
     """
     configured = spark.conf.get(WORK_DIR_CONF, None) or spark.sparkContext.getConf().get(WORK_DIR_CONF, None)
-    if not configured:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        configured = jdir.get() if jdir.isDefined() else None
+    context_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if configured:
+        if not context_dir.isDefined():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if context_dir.isDefined():
+        return context_dir.get().rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(f"set {WORK_DIR_CONF} to a folder shared by the cluster")
