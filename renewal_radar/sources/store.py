@@ -20,8 +20,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 VERSION_PREFIX = "v="
@@ -103,12 +102,12 @@ class VersionedStore:
     def write(self, name: str, df: DataFrame, fmt: str = "parquet", options: dict | None = None) -> WriteResult:
         """Write ``df`` as a new version of ``name`` and return its path and row count.
 
-        The row count is observed while writing (no second pass over the data).
+        The row count is taken from the committed files, so a stage that Spark
+        re-ran after losing an executor cannot inflate it. For Parquet this
+        reads only the file footers.
         """
         path = f"{self.table_dir(name)}/{_new_version()}"
-        observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode("errorifexists").format(fmt)
+        writer = df.write.mode("errorifexists").format(fmt)
         for key, value in (options or {}).items():
             writer = writer.option(key, value)
         try:
@@ -116,7 +115,18 @@ class VersionedStore:
         except BaseException:
             self._discard(path)
             raise
-        return WriteResult(path, int(observation.get["rows"]))
+        return WriteResult(path, self._count(path, df, fmt, options))
+
+    def _count(self, path: str, df: DataFrame, fmt: str, options: dict | None) -> int:
+        reader = self.spark.read.format(fmt)
+        if fmt != "parquet":
+            reader = reader.schema(df.schema)
+            read_options = dict(options or {})
+            if fmt == "csv":
+                read_options["multiLine"] = "true"
+            for key, value in read_options.items():
+                reader = reader.option(key, value)
+        return reader.load(path).count()
 
     def _discard(self, path: str) -> None:
         """Remove an unfinished version folder this store has just started."""
