@@ -2,7 +2,7 @@
 
 All of it is column expressions over the alerts table or the one-row
 digest, so an outbox of any size is produced by the executors; no alert
-rows are looped over on the driver.
+rows are looped over on the Spark driver.
 """
 
 from __future__ import annotations

@@ -57,35 +57,42 @@ def eligible_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def logins_by_school(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every login of a tracked user with that user's school id; repeats stay."""
     s = _sources(spark, source_dir)
     return rollups.logins_by_school(s.logins, s.users)
 
 
 def sessions_by_school(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every study session of a tracked user with that user's school id; repeats stay."""
     s = _sources(spark, source_dir)
     return rollups.sessions_by_school(s.study_sessions, s.users)
 
 
 def user_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts per school and user type: all, active, dummy, and the latest account activity."""
     return rollups.user_counts(_sources(spark, source_dir).users)
 
 
 def login_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per school: distinct tracked users who logged in, latest and earliest login."""
     s = _sources(spark, source_dir)
     return rollups.login_rollup(s.logins, s.users)
 
 
 def study_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per school: distinct tracked users who studied, total and mean duration, latest session."""
     s = _sources(spark, source_dir)
     return rollups.study_rollup(s.study_sessions, s.users)
 
 
 def approx_login_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The login rollup with a sketch-estimated distinct user count."""
     s = _sources(spark, source_dir)
     return rollups.approx_login_rollup(s.logins, s.users)
 
 
 def approx_study_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The study rollup with a sketch-estimated distinct user count."""
     s = _sources(spark, source_dir)
     return rollups.approx_study_rollup(s.study_sessions, s.users)
 
@@ -94,20 +101,24 @@ def approx_study_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_soft_deleted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """School records whose delete flag is false (NULL counts as deleted)."""
     return cleaning.drop_soft_deleted(_sources(spark, source_dir).schools)
 
 
 def coerce_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contract start and end of every school record as UTC instants."""
     schools = _sources(spark, source_dir).schools
     return cleaning.coerce_timestamps(schools, ("active_date", "expired_date")).select("id", "active_date", "expired_date")
 
 
 def drop_test_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-deleted schools that are not test accounts, with id and name."""
     schools = cleaning.drop_soft_deleted(_sources(spark, source_dir).schools)
     return cleaning.drop_test_accounts(schools).select("id", "name")
 
 
 def drop_reversed_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Survivors of the soft-delete, test-account and reversed-contract rules."""
     schools = _sources(spark, source_dir).schools
     kept = cleaning.with_reject_reason(schools).where(
         F.col("reject_reason").isNull() | (F.col("reject_reason") == cleaning.ZERO_DAY_CONTRACT)
@@ -116,31 +127,38 @@ def drop_reversed_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_zero_day_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Survivors of all four school rules, with id and both contract dates."""
     schools = _sources(spark, source_dir).schools
     return cleaning.surviving_schools(schools).select("id", "active_date", "expired_date")
 
 
 def npsn_duplicate_flag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per clean school: its national number and whether another clean school shares it."""
     return clean_schools(spark, source_dir).select("id", "npsn", "npsn_duplicate_flag")
 
 
 def clean_schools(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clean school master: every rule applied, plus the duplicate-number flag."""
     return cleaning.clean_schools(_sources(spark, source_dir).schools)
 
 
 def clean_user_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account counts with empty groups dropped, dummies capped and real users derived."""
     return cleaning.clean_user_counts(user_counts(spark, source_dir))
 
 
 def drop_future_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Login rollups without a login after the clock."""
     return cleaning.drop_future_activity(login_rollup(spark, source_dir))
 
 
 def clean_study_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Study rollups with a positive (or NULL) total, with study hours."""
     return cleaning.clean_study_rollup(study_rollup(spark, source_dir))
 
 
 def cleaning_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows in, dropped per rule, fixed and out per input table, plus mart and alert rows."""
     s = _sources(spark, source_dir)
     inputs = mart.lake_inputs(s.schools, s.users, s.logins, s.study_sessions)
     scored = mart.mart_from_lake(inputs)
@@ -153,10 +171,12 @@ def cleaning_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def user_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per school: total, real and dummy accounts, dummy share, students and teachers."""
     return mart.user_summary(clean_user_counts(spark, source_dir))
 
 
 def mart_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean schools joined with the user summary and the cleaned rollups (32 columns)."""
     s = _sources(spark, source_dir)
     return mart.joined_from_lake(mart.lake_inputs(s.schools, s.users, s.logins, s.study_sessions))
 
@@ -167,6 +187,7 @@ def school_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def contract_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per mart school: status, day counts, acquisition period, renewal-risk flag, run stamp."""
     return _mart(spark, source_dir).select(
         "school_id",
         "contract_status",
@@ -182,20 +203,24 @@ def contract_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def degree_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per mart school: the level-of-schooling label of its degree code."""
     return _mart(spark, source_dir).select("school_id", "degree_id", "degree")
 
 
 def engagement_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per mart school: study hours, login users, engagement tier and ghost flag."""
     return _mart(spark, source_dir).select("school_id", "study_hours", "users_ever_login", "engagement_tier", "is_ghost_school")
 
 
 def churn_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per mart school: churn risk with the inputs it is decided from."""
     return _mart(spark, source_dir).select(
         "school_id", "contract_status", "days_to_expire", "has_package", "engagement_tier", "churn_risk"
     )
 
 
 def school_size(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per mart school: size band on users who ever logged in."""
     return _mart(spark, source_dir).select("school_id", "users_ever_login", "school_size")
 
 
@@ -209,42 +234,52 @@ def schools_by_activation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All alerts of the run: the four rules stacked, with the sort columns."""
     return _alerts(spark, source_dir)
 
 
 def alert_renewal_urgent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active schools whose contract ends within 30 days."""
     return A.alert_rule(_mart(spark, source_dir), "RENEWAL_URGENT")
 
 
 def alert_renewal_warning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active schools whose contract ends in 31 to 90 days."""
     return A.alert_rule(_mart(spark, source_dir), "RENEWAL_WARNING")
 
 
 def alert_ghost_school(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active schools with no logins and no study time."""
     return A.alert_rule(_mart(spark, source_dir), "GHOST_SCHOOL")
 
 
 def alert_churn_critical(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expired schools that once held a package."""
     return A.alert_rule(_mart(spark, source_dir), "CHURN_CRITICAL")
 
 
 def top_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first ten alerts in alert order, numbered."""
     return A.top_alerts(_alerts(spark, source_dir), DEFAULT_SETTINGS.digest_top_alerts)
 
 
 def alert_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerts of severity HIGH or CRITICAL (every type)."""
     return serving.alert_filter(_alerts(spark, source_dir))
 
 
 def dedupe_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Filtered alerts, one per school and alert type."""
     return serving.dedupe_alerts(_alerts(spark, source_dir))
 
 
 def alert_page(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first page of filtered, de-duplicated alerts, with shown/total counts."""
     return serving.alert_page(_alerts(spark, source_dir), page_size=DEFAULT_SETTINGS.alert_page_size)
 
 
 def alert_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per alert: severity icon, type label, user count and days-to-expiry text."""
     return serving.alert_labels(_alerts(spark, source_dir))
 
 
@@ -252,22 +287,27 @@ def alert_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def digest_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline counts of the digest over the whole mart."""
     return digest.digest_summary(_mart(spark, source_dir))
 
 
 def alert_severity_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alert rows per severity, zero-filled."""
     return digest.alert_severity_counts(_alerts(spark, source_dir))
 
 
 def renewal_horizon_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schools expiring within 30, 60 and 90 days (cumulative)."""
     return digest.renewal_horizon_counts(_mart(spark, source_dir))
 
 
 def engagement_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schools per engagement tier, zero-filled, in tier order."""
     return digest.engagement_distribution(_mart(spark, source_dir))
 
 
 def churn_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schools per churn risk, zero-filled, Critical to Low."""
     return digest.churn_distribution(_mart(spark, source_dir))
 
 
@@ -275,10 +315,12 @@ def churn_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def escape_alert_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alert text fields escaped for a Markdown chat message."""
     return notifications.escape_alert_text(_alerts(spark, source_dir))
 
 
 def alert_notifications(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One chat-ready text block per alert."""
     return notifications.alert_notifications(_alerts(spark, source_dir))
 
 
@@ -286,57 +328,70 @@ def alert_notifications(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def facet_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mart schools passing the default dashboard selection."""
     return serving.facet_filter(_mart(spark, source_dir)).select(
         "school_id", "contract_status", "degree", "school_type", "engagement_tier"
     )
 
 
 def school_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Selected schools matching the (empty) search text, with the match count."""
     return serving.school_search(_mart(spark, source_dir))
 
 
 def portfolio_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The six headline numbers of the default selection."""
     return serving.portfolio_kpis(_mart(spark, source_dir))
 
 
 def status_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count and share per contract status in the default selection."""
     return serving.status_share(_mart(spark, source_dir))
 
 
 def type_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Selected schools per school type and contract status."""
     return serving.type_by_status(_mart(spark, source_dir))
 
 
 def degree_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Selected schools per degree and contract status, with the degree's display rank."""
     return serving.degree_by_status(_mart(spark, source_dir))
 
 
 def facet_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The filter choices: degrees in the mart and alert types in the alerts."""
     scored = _mart(spark, source_dir)
     return serving.facet_values(scored, A.alerts(scored))
 
 
 def acquisition_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Selected schools per acquisition year from 2021 on."""
     return serving.acquisition_cohorts(_mart(spark, source_dir), from_year=DEFAULT_SETTINGS.cohort_from_year)
 
 
 def acquisition_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Selected schools per acquisition year (from 2021) and school type."""
     return serving.acquisition_by_type(_mart(spark, source_dir), from_year=DEFAULT_SETTINGS.cohort_from_year)
 
 
 def churn_rate_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Percent of expired contracts per school type in the default selection."""
     return serving.churn_rate_by_type(_mart(spark, source_dir))
 
 
 def filtered_tier_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Selected schools per engagement tier that occurs."""
     return serving.filtered_tier_counts(_mart(spark, source_dir))
 
 
 def filtered_churn_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Selected schools per churn risk, zero-filled."""
     return serving.filtered_churn_counts(_mart(spark, source_dir))
 
 
 def top_study_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifteen selected schools with the most study hours."""
     return serving.top_study_hours(_mart(spark, source_dir))
 
 
@@ -472,34 +527,41 @@ def study_hours(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def contract_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per mart school: expiry instant and contract status."""
     return _mart(spark, source_dir).select("school_id", "expired_date", "contract_status")
 
 
 def day_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per mart school: the four floored day counts."""
     return _mart(spark, source_dir).select(
         "school_id", "days_to_expire", "days_since_last_active", "days_since_last_study", "customer_age_days"
     )
 
 
 def acquisition_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per mart school: acquisition year and month (UTC)."""
     return _mart(spark, source_dir).select("school_id", "active_date", "acquisition_year", "acquisition_month")
 
 
 def activity_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per mart school: login users and study hours with their NULL defaults."""
     return _mart(spark, source_dir).select("school_id", "users_tracked", "users_ever_login", "study_hours")
 
 
 def engagement_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per mart school: engagement tier with the inputs it is decided from."""
     return _mart(spark, source_dir).select(
         "school_id", "study_hours", "users_ever_login", "days_since_last_active", "engagement_tier"
     )
 
 
 def ghost_flag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per mart school: the ghost-school flag with status and tier."""
     return _mart(spark, source_dir).select("school_id", "contract_status", "engagement_tier", "is_ghost_school")
 
 
 def renewal_risk_flag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per mart school: the renewal-risk flag with status and days left."""
     return _mart(spark, source_dir).select("school_id", "contract_status", "days_to_expire", "renewal_risk_flag")
 
 

@@ -6,7 +6,7 @@ All jobs take one ``Settings`` value so that a run is reproducible: the same
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 DEFAULT_AS_OF = datetime(2024, 1, 31, 12, 0, 0, tzinfo=timezone.utc)
@@ -56,7 +56,6 @@ class Settings:
     cohort_from_year: int = 2021
     label_chars: int = 30
     report_title: str = "SCHOOL HEALTH DAILY"
-    extra: dict = field(default_factory=dict, compare=False)
 
     def __post_init__(self):
         if self.as_of.tzinfo is None:

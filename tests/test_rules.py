@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from renewal_radar import schemas
 from renewal_radar.functions.expressions import floor_days, round_half_even, ts_literal
@@ -135,7 +136,7 @@ def test_login_and_study_rollups(spark):
     assert sr[6]["total_duration_seconds"] is None and sr[6]["avg_duration_seconds"] is None
 
 
-# FIXTURES-style boundary table: (expires h, package, logins, last seen h ago, study seconds) ->
+# Boundary cases of the classifiers: (expires h, package, logins, last seen h ago, study seconds) ->
 # (status, days, tier, churn, size, alert types)
 BOUNDARY = [
     ((0, True, None, None, None), ("aktif", 0, "Ghost", "High", "No Students", ["RENEWAL_URGENT", "GHOST_SCHOOL"])),
@@ -173,7 +174,7 @@ def _joined_row(i, expires, package, login_users, seen, study):
 
 
 def test_classifier_boundaries(spark):
-    schema = schemas.MART.__class__(schemas.MART.fields[:32])
+    schema = StructType(schemas.MART.fields[:32])
     df = spark.createDataFrame([_joined_row(i, *inp) for i, (inp, _) in enumerate(BOUNDARY, start=1)], schema)
     scored = {r["school_id"]: r for r in mart.score(df).collect()}
     fired = {}
@@ -194,7 +195,7 @@ def test_classifier_boundaries(spark):
 
 
 def test_alert_rows_carry_message_and_sort_columns(spark):
-    df = spark.createDataFrame([_joined_row(1, 7 * 24 + 1, True, 3, 1, None)], schemas.MART.__class__(schemas.MART.fields[:32]))
+    df = spark.createDataFrame([_joined_row(1, 7 * 24 + 1, True, 3, 1, None)], StructType(schemas.MART.fields[:32]))
     rows = A.alerts(mart.score(df)).collect()
     assert [r["alert_message"] for r in rows] == ["Kontrak habis dalam 7 hari"]
     assert rows[0]["rule_rank"] == 1 and rows[0]["generated_at"] == "2024-01-31T12:00:00+00:00"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from renewal_radar import schemas
 from renewal_radar.operators import alerts as A
@@ -32,10 +33,11 @@ def _mart(spark, rows):
             study_hours=None if study is None else round(study / 3600, 4),
         )
         out.append(tuple(row[c] for c in schemas.MART_JOIN_COLUMNS))
-    df = spark.createDataFrame(out, schemas.MART.__class__(schemas.MART.fields[:32]))
+    df = spark.createDataFrame(out, StructType(schemas.MART.fields[:32]))
     return mart.score(df)
 
 
+# Made-up schools: (id, name, degree_id, type, expires h, package, logins, seen h, study s)
 ROWS = [
     (1, "SD Negeri 12 Kota", 1, "B2B", 100, True, 5, 1, 7200),
     (2, "SMP Negeri 1", 2, "B2G", -100, True, 3, 1, None),
