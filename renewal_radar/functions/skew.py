@@ -6,8 +6,10 @@ to a table with one row per key (``one``). Keys that hold at least
 ``1 / hot_share`` of them, so they and their ``one`` rows are broadcast,
 and the hot rows are joined map-side without a shuffle. Every other key
 holds less than ``hot_share`` of the rows and goes through the ordinary
-shuffle join. No row is dropped or sampled; the two parts are disjoint
-and their union is the whole join.
+shuffle join. In a left join, rows with a NULL key can never match, so
+they skip the join (and its shuffle, where they would all land in one
+partition) and get NULL columns directly. No row is dropped or sampled;
+the parts are disjoint and their union is the whole join.
 """
 
 from __future__ import annotations
@@ -40,8 +42,14 @@ def split_hot_join(
     """``many`` joined to ``one`` (unique on ``key``) with hot keys broadcast; ``how`` is inner or left."""
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    hot = F.broadcast(hot_keys(counts if counts is not None else key_counts(many, key), key, hot_share))
+    keyed = many.where(F.col(key).isNotNull())
+    hot = F.broadcast(hot_keys(counts if counts is not None else key_counts(keyed, key), key, hot_share))
     hot_one = F.broadcast(one.join(hot, key, "left_semi"))
-    hot_rows = many.join(hot, key, "left_semi").join(hot_one, key, how)
-    cold_rows = many.join(hot, key, "left_anti").join(one, key, how)
-    return hot_rows.unionByName(cold_rows)
+    hot_rows = keyed.join(hot, key, "left_semi").join(hot_one, key, how)
+    cold_rows = keyed.join(hot, key, "left_anti").join(one, key, how)
+    joined = hot_rows.unionByName(cold_rows)
+    if how == "inner":
+        return joined
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in one.schema.fields if f.name != key]
+    unmatched = many.where(F.col(key).isNull()).select(key, *[c for c in many.columns if c != key], *missing)
+    return joined.unionByName(unmatched)
