@@ -150,11 +150,11 @@ def transform_publish(
     mart_rows = out.write(publish.MART_PARQUET, mart.mart_from_lake(inputs, settings)).rows
     _stop_check(stop_at, "publish:mart")
     stored_mart = out.read(publish.MART_PARQUET, schemas.MART)
-    publish.publish_mart_csv(out, stored_mart)
+    publish.publish_mart_csv(out, stored_mart, count=False)
     alert_rows = out.write(publish.ALERTS_PARQUET, A.alerts(stored_mart, settings)).rows
     _stop_check(stop_at, "publish:alerts")
     stored_alerts = out.read(publish.ALERTS_PARQUET, schemas.ALERTS)
-    publish.publish_alerts_csv(out, stored_alerts)
+    publish.publish_alerts_csv(out, stored_alerts, count=False)
     publish.write_json(out, publish.DIGEST_JSON, digest.daily_digest(stored_mart, stored_alerts, settings))
     report = cleaning.cleaning_report(
         inputs.school_master, inputs.user_counts, inputs.login_rollup, inputs.study_rollup, stored_mart, stored_alerts, settings
@@ -178,7 +178,7 @@ def notify(spark: SparkSession, out_root: str, settings: Settings = DEFAULT_SETT
     message = notifications.digest_message(publish.read_digest(out), settings).select(
         F.lit(settings.run_stamp).alias("as_of"), "text"
     )
-    out.write(outbox_name(settings), message)
+    out.write(outbox_name(settings), message, count=False)
     return read_outbox(spark, out_root, settings)
 
 

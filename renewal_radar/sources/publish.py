@@ -16,27 +16,27 @@ REPORT_JSON = "transform_report_json"
 SEARCH_CSV = "search_csv"
 
 
-def write_csv(store: VersionedStore, name: str, df: DataFrame) -> WriteResult:
+def write_csv(store: VersionedStore, name: str, df: DataFrame, count: bool = True) -> WriteResult:
     """Write ``df`` as CSV with a header; an empty table gives a header-only file."""
-    return store.write(name, df, fmt="csv", options=CSV_OPTIONS)
+    return store.write(name, df, fmt="csv", options=CSV_OPTIONS, count=count)
 
 
-def write_json(store: VersionedStore, name: str, df: DataFrame) -> WriteResult:
+def write_json(store: VersionedStore, name: str, df: DataFrame, count: bool = False) -> WriteResult:
     """Write ``df`` as JSON Lines, keeping NULL fields."""
-    return store.write(name, df.coalesce(1), fmt="json", options=JSON_OPTIONS)
+    return store.write(name, df.coalesce(1), fmt="json", options=JSON_OPTIONS, count=count)
 
 
 def csv_header(df: DataFrame) -> str:
     return ",".join(df.columns)
 
 
-def publish_mart_csv(store: VersionedStore, mart: DataFrame) -> WriteResult:
-    return write_csv(store, MART_CSV, mart.select(*schemas.MART_COLUMNS))
+def publish_mart_csv(store: VersionedStore, mart: DataFrame, count: bool = True) -> WriteResult:
+    return write_csv(store, MART_CSV, mart.select(*schemas.MART_COLUMNS), count)
 
 
-def publish_alerts_csv(store: VersionedStore, alerts: DataFrame) -> WriteResult:
+def publish_alerts_csv(store: VersionedStore, alerts: DataFrame, count: bool = True) -> WriteResult:
     """The alerts without their two sort columns; written even when empty."""
-    return write_csv(store, ALERTS_CSV, alerts.select(*schemas.PUBLISHED_ALERT_COLUMNS))
+    return write_csv(store, ALERTS_CSV, alerts.select(*schemas.PUBLISHED_ALERT_COLUMNS), count)
 
 
 def read_mart_csv(store: VersionedStore) -> DataFrame:

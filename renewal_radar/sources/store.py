@@ -51,7 +51,7 @@ class MissingTableError(FileNotFoundError):
 @dataclass(frozen=True)
 class WriteResult:
     path: str
-    rows: int
+    rows: int | None
 
 
 def _new_version() -> str:
@@ -99,12 +99,14 @@ class VersionedStore:
         return sorted(s.getPath().getName() for s in self._fs.listStatus(root) if s.isDirectory())
 
     # -- writing ------------------------------------------------------------------------
-    def write(self, name: str, df: DataFrame, fmt: str = "parquet", options: dict | None = None) -> WriteResult:
+    def write(
+        self, name: str, df: DataFrame, fmt: str = "parquet", options: dict | None = None, count: bool = True
+    ) -> WriteResult:
         """Write ``df`` as a new version of ``name`` and return its path and row count.
 
         The row count is taken from the committed files, so a stage that Spark
         re-ran after losing an executor cannot inflate it. For Parquet this
-        reads only the file footers.
+        reads only the file footers. With ``count=False`` it is skipped (None).
         """
         path = f"{self.table_dir(name)}/{_new_version()}"
         writer = df.write.mode("errorifexists").format(fmt)
@@ -115,7 +117,7 @@ class VersionedStore:
         except BaseException:
             self._discard(path)
             raise
-        return WriteResult(path, self._count(path, df, fmt, options))
+        return WriteResult(path, self._count(path, df, fmt, options) if count else None)
 
     def _count(self, path: str, df: DataFrame, fmt: str, options: dict | None) -> int:
         reader = self.spark.read.format(fmt)
