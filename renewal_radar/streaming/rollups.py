@@ -22,7 +22,9 @@ changed, tagged with the batch id, under ``batch=<id>/attempt=<uuid>``
 (committed by Spark's ``_SUCCESS`` marker). The current rollup is, per
 school, the row of the latest committed batch that touched it
 (``max_by`` over the batch id), so a batch costs in proportion to what
-it changed, not to the number of schools.
+it changed, not to the number of schools. ``compact_rollup`` folds the
+deltas up to a batch into one snapshot; later reads start from the newest
+snapshot and merge only the deltas after it.
 
 Exactly once: the checkpoint records the files of every batch and the
 state after it. A batch replayed after a stop recomputes the same rows
@@ -127,19 +129,37 @@ class BatchVersions:
                 return status.getPath().toString()
         return None
 
-    def committed(self) -> list[str]:
-        """One committed copy per batch, in batch order."""
+    def _batches(self, prefix: str) -> list[tuple[int, object]]:
         root = self._Path(self.root)
         if not self._fs.exists(root):
             return []
-        batches = []
+        found = []
         for status in self._fs.listStatus(root):
             leaf = status.getPath().getName()
-            if status.isDirectory() and leaf.startswith("batch="):
-                batches.append((int(leaf.split("=", 1)[1]), status.getPath()))
-        found = [self._committed(path) for _, path in sorted(batches)]
+            if status.isDirectory() and leaf.startswith(prefix):
+                found.append((int(leaf.split("=", 1)[1]), status.getPath()))
+        return sorted(found)
+
+    def committed(self, after: int = -1) -> list[str]:
+        """One committed copy per delta batch with an id above ``after``, in batch order."""
+        found = [self._committed(path) for batch_id, path in self._batches("batch=") if batch_id > after]
         return [p for p in found if p]
 
+    def latest_snapshot(self) -> tuple[int, str] | None:
+        """The newest committed snapshot: (last batch folded in, path)."""
+        for batch_id, path in reversed(self._batches("snapshot=")):
+            committed = self._committed(path)
+            if committed:
+                return batch_id, committed
+        return None
+
+    def write_snapshot(self, upto: int, df: DataFrame) -> None:
+        df.write.mode("errorifexists").parquet(f"{self.root}/snapshot={upto:012d}/attempt={uuid.uuid4().hex}")
+
+    def last_batch(self) -> int | None:
+        ids = [batch_id for batch_id, path in self._batches("batch=") if self._committed(path)]
+        return ids[-1] if ids else None
+
     def write(self, batch_id: int, df: DataFrame) -> None:
         tagged = df.withColumn("_batch", F.lit(batch_id).cast("long"))
         tagged.write.mode("errorifexists").parquet(f"{self.root}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
@@ -177,12 +197,48 @@ def start_rollup_stream(
 
 
 def current_rollup(spark: SparkSession, kind: RollupKind, output_root: str) -> DataFrame:
-    """Per school, the row of the latest committed batch that changed it (empty before the first)."""
-    paths = BatchVersions(spark, output_root).committed()
-    if not paths:
-        return spark.createDataFrame([], kind.output_schema)
+    """Per school, the row of the latest committed batch that changed it (empty before the first).
+
+    Starts from the newest snapshot, if any, and merges the deltas after it.
+    """
+    versions = BatchVersions(spark, output_root)
     schema = T.StructType(kind.output_schema.fields + [T.StructField("_batch", T.LongType())])
-    changes = spark.read.schema(schema).parquet(*paths)
+    snapshot = versions.latest_snapshot()
+    after = snapshot[0] if snapshot else -1
+    paths = versions.committed(after)
+    parts = [spark.read.schema(schema).parquet(*paths)] if paths else []
+    if snapshot:
+        parts.append(spark.read.schema(schema).parquet(snapshot[1]))
+    if not parts:
+        return spark.createDataFrame([], kind.output_schema)
+    changes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     values = [c for c in kind.output_schema.fieldNames() if c != "school_id"]
     latest = changes.groupBy("school_id").agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_row"))
     return latest.select("school_id", *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def compact_rollup(spark: SparkSession, kind: RollupKind, output_root: str) -> int | None:
+    """Fold every committed delta into one snapshot; returns the last batch folded in.
+
+    Safe to run while the stream runs: deltas committed later have higher
+    batch ids and are merged on top of the snapshot by readers. Nothing is
+    deleted; old deltas are simply no longer read.
+    """
+    versions = BatchVersions(spark, output_root)
+    upto = versions.last_batch()
+    if upto is None:
+        return None
+    snapshot = versions.latest_snapshot()
+    if snapshot and snapshot[0] >= upto:
+        return snapshot[0]
+    schema = T.StructType(kind.output_schema.fields + [T.StructField("_batch", T.LongType())])
+    paths = [p for p in versions.committed(snapshot[0] if snapshot else -1)]
+    paths = [p for p in paths if int(p.split("batch=")[1].split("/")[0]) <= upto]
+    frames = [spark.read.schema(schema).parquet(*paths)]
+    if snapshot:
+        frames.append(spark.read.schema(schema).parquet(snapshot[1]))
+    changes = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+    values = [c for c in kind.output_schema.fieldNames() if c != "school_id"]
+    merged = changes.groupBy("school_id").agg(F.max_by(F.struct(*values, "_batch"), F.col("_batch")).alias("_row"))
+    versions.write_snapshot(upto, merged.select("school_id", *[F.col(f"_row.{c}").alias(c) for c in values + ["_batch"]]))
+    return upto

@@ -48,3 +48,22 @@ def test_study_stream_counts_repeats_each_time(spark, scratch):
     assert streamed[10].avg_duration_seconds == 60.0
     batch = rollups.study_rollup(sessions(spark, every), u)
     assert {r.school_id: tuple(r) for r in batch.collect()} == {k: tuple(v) for k, v in streamed.items()}
+
+
+def test_compaction_keeps_the_rollup(spark, scratch):
+    u = _users(spark)
+    incoming, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    waves = [[(1, hours(-1)), (3, None)], [(2, hours(-7))], [(1, hours(2)), (4, hours(-3))]]
+    every = []
+    for i, rows in enumerate(waves):
+        logins(spark, rows).coalesce(1).write.parquet(f"{incoming}/wave={i}")
+        every.extend(rows)
+        S.start_rollup_stream(spark, S.LOGINS, f"{incoming}/*", u, out, ckpt).awaitTermination()
+        if i == 1:
+            assert S.compact_rollup(spark, S.LOGINS, out) == 1
+    batch = rollups.login_rollup(logins(spark, every), u)
+    streamed = S.current_rollup(spark, S.LOGINS, out)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert S.compact_rollup(spark, S.LOGINS, out) == 2
+    streamed = S.current_rollup(spark, S.LOGINS, out)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
