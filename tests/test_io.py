@@ -151,3 +151,11 @@ def test_transform_publish_outputs(spark, sf0001, scratch):
     assert len(digest_row.top_alerts) == min(10, counts["alerts"])
     stamps = out.read(publish.MART_PARQUET).select("mart_updated_at").distinct().collect()
     assert [r[0] for r in stamps] == ["2024-01-31T12:00:00+00:00"]
+
+
+def test_command_line_daily_run(spark, sf0001, scratch):
+    from renewal_radar.plans import cli
+
+    assert cli.main(["daily", "--sources", sf0001, "--root", scratch, "--as-of", "2024-01-31T12:00:00+00:00"]) == 0
+    assert nightly.read_outbox(spark, f"{scratch}/out").count() == 1
+    assert cli.main(["transform", "--root", scratch]) == 0
