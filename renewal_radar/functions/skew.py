@@ -17,7 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_SHARE = 1e-4  # at most 10,000 hot keys
+# At most 100,000 hot keys (a few MB to broadcast); every other key holds
+# under 1/100,000 of the rows, small enough for one task, and adaptive
+# skew-join splitting remains as a second line.
+DEFAULT_HOT_SHARE = 1e-5
 
 
 def key_counts(df: DataFrame, key: str) -> DataFrame:
