@@ -7,8 +7,9 @@ whole-stage code generation; no Python runs per row.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
@@ -66,15 +67,13 @@ def thousands(value: Column) -> Column:
     return F.format_number(value.cast("long"), 0)
 
 
-def combine_rows(*one_row_frames):
+def combine_rows(*one_row_frames: DataFrame) -> DataFrame:
     """Put the columns of several one-row results side by side in one row.
 
     The rows are stacked with the missing columns NULL and merged by a
     global ``max``, which keeps each column's only non-NULL value. This
     avoids a join of the one-row results.
     """
-    from functools import reduce
-
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), one_row_frames)
     names = []
     for frame in one_row_frames:

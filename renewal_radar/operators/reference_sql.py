@@ -423,8 +423,6 @@ TOP_STUDY_HOURS = with_pipeline(
 FROM selected WHERE study_hours > 0
 ORDER BY study_hours DESC, active_date NULLS LAST, school_id LIMIT 15"""
 )
-APPROX_LOGIN_ROLLUP_EXACT = LOGIN_ROLLUP
-APPROX_STUDY_ROLLUP_EXACT = STUDY_ROLLUP
 
 # --- lake and published outputs (row counts) ----------------------------------------------
 USERS_TABLE = (

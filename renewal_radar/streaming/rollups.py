@@ -140,9 +140,13 @@ class BatchVersions:
                 found.append((int(leaf.split("=", 1)[1]), status.getPath()))
         return sorted(found)
 
-    def committed(self, after: int = -1) -> list[str]:
-        """One committed copy per delta batch with an id above ``after``, in batch order."""
-        found = [self._committed(path) for batch_id, path in self._batches("batch=") if batch_id > after]
+    def committed(self, after: int = -1, upto: int | None = None) -> list[str]:
+        """One committed copy per delta batch with ``after < id <= upto``, in batch order."""
+        found = [
+            self._committed(path)
+            for batch_id, path in self._batches("batch=")
+            if batch_id > after and (upto is None or batch_id <= upto)
+        ]
         return [p for p in found if p]
 
     def latest_snapshot(self) -> tuple[int, str] | None:
@@ -232,8 +236,7 @@ def compact_rollup(spark: SparkSession, kind: RollupKind, output_root: str) -> i
     if snapshot and snapshot[0] >= upto:
         return snapshot[0]
     schema = T.StructType(kind.output_schema.fields + [T.StructField("_batch", T.LongType())])
-    paths = [p for p in versions.committed(snapshot[0] if snapshot else -1)]
-    paths = [p for p in paths if int(p.split("batch=")[1].split("/")[0]) <= upto]
+    paths = versions.committed(snapshot[0] if snapshot else -1, upto)
     frames = [spark.read.schema(schema).parquet(*paths)]
     if snapshot:
         frames.append(spark.read.schema(schema).parquet(snapshot[1]))
