@@ -14,7 +14,7 @@ from renewal_radar.plans import nightly
 from renewal_radar.sources import publish
 from renewal_radar.sources.store import MissingTableError, VersionedStore
 from renewal_radar.sources.tables import read_sources
-from tables import hours, schools
+from tables import schools
 
 
 def test_write_replaces_whole_table(spark, scratch):
