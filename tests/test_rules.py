@@ -213,3 +213,40 @@ def test_split_hot_join_keeps_every_row(spark):
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     plan = split_hot_join(many, one, "k", hot_share=0.1)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_escape_matches_character_rule(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from renewal_radar.functions.text import MARKDOWN_SPECIALS, escape_markdown
+
+    alphabet = st.sampled_from(list(MARKDOWN_SPECIALS) + list("ab \\é😀\n\t$%'\""))
+
+    @settings(max_examples=3, deadline=None)
+    @given(st.lists(st.one_of(st.none(), st.text(alphabet, max_size=30)), min_size=1, max_size=40))
+    def check(texts):
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+        got = {r.i: r.e for r in df.select("i", escape_markdown(F.col("t")).alias("e")).collect()}
+        for i, t in enumerate(texts):
+            assert got[i] == "".join("\\" + c if c in MARKDOWN_SPECIALS else c for c in (t or ""))
+
+    check()
+
+
+def test_floor_days_matches_integer_floor(spark):
+    from datetime import timedelta
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=3, deadline=None)
+    @given(st.lists(st.integers(-(10**15), 10**15), min_size=1, max_size=50))
+    def check(offsets):
+        rows = [(i, AS_OF + timedelta(microseconds=o)) for i, o in enumerate(offsets)]
+        df = spark.createDataFrame(rows, "i int, t timestamp")
+        got = {r.i: r.d for r in df.select("i", floor_days(F.col("t"), ts_literal(AS_OF)).alias("d")).collect()}
+        for i, o in enumerate(offsets):
+            assert got[i] == o // 86_400_000_000
+
+    check()
