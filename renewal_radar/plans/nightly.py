@@ -160,6 +160,7 @@ def transform_publish(
         inputs.school_master, inputs.user_counts, inputs.login_rollup, inputs.study_rollup, stored_mart, stored_alerts, settings
     )
     publish.write_json(out, publish.REPORT_JSON, cleaning.report_document(report, settings.run_stamp))
+    out.write(publish.QUARANTINE, cleaning.school_quarantine(inputs.school_master, settings), count=False)
     rows = [("mart", mart_rows), ("alerts", alert_rows), ("digest", 1), ("transform_report", 1)]
     return spark.createDataFrame(rows, "output string, rows bigint")
 

@@ -158,13 +158,21 @@ def clean_study_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cleaning_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows in, dropped per rule, fixed and out per input table, plus mart and alert rows."""
+    """Rows in, dropped per rule, fixed and out per input table, plus mart and alert rows.
+
+    The same figures are written as one nested JSON document.
+    """
     s = _sources(spark, source_dir)
     inputs = mart.lake_inputs(s.schools, s.users, s.logins, s.study_sessions)
     scored = mart.mart_from_lake(inputs)
-    return cleaning.cleaning_report(
+    report = cleaning.cleaning_report(
         inputs.school_master, inputs.user_counts, inputs.login_rollup, inputs.study_rollup, scored, A.alerts(scored)
     )
+    store = VersionedStore(spark, f"{run_folder(spark, 'cleaning_report')}/out")
+    store.write("report_rows", report, count=False)
+    rows = store.read("report_rows")
+    publish.write_json(store, publish.REPORT_JSON, cleaning.report_document(rows, DEFAULT_SETTINGS.run_stamp))
+    return rows
 
 
 # --- mart -----------------------------------------------------------------------------
@@ -182,8 +190,10 @@ def mart_join(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def school_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The flagship: one scored row per clean school, 47 columns."""
-    return _mart(spark, source_dir)
+    """The flagship: one scored row per clean school, 47 columns, stored as Parquet and read back."""
+    store = VersionedStore(spark, f"{run_folder(spark, 'school_mart')}/out")
+    store.write(publish.MART_PARQUET, _mart(spark, source_dir), count=False)
+    return store.read(publish.MART_PARQUET, schemas.MART)
 
 
 def contract_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -234,8 +244,10 @@ def schools_by_activation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All alerts of the run: the four rules stacked, with the sort columns."""
-    return _alerts(spark, source_dir)
+    """All alerts of the run: the four rules stacked, stored with the sort columns and read back."""
+    store = VersionedStore(spark, f"{run_folder(spark, 'alerts')}/out")
+    store.write(publish.ALERTS_PARQUET, _alerts(spark, source_dir), count=False)
+    return store.read(publish.ALERTS_PARQUET, schemas.ALERTS)
 
 
 def alert_renewal_urgent(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -396,8 +408,10 @@ def top_study_hours(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def school_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every school record removed by cleaning, with the first rule it failed."""
-    return cleaning.school_quarantine(_sources(spark, source_dir).schools)
+    """Every school record removed by cleaning with the first rule it failed, written and read back."""
+    store = VersionedStore(spark, f"{run_folder(spark, 'school_quarantine')}/out")
+    store.write(publish.QUARANTINE, cleaning.school_quarantine(_sources(spark, source_dir).schools), count=False)
+    return store.read(publish.QUARANTINE)
 
 
 def daily_digest(spark: SparkSession, source_dir: str) -> DataFrame:

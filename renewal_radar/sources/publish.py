@@ -14,6 +14,7 @@ ALERTS_CSV = "alerts_csv"
 DIGEST_JSON = "digest_json"
 REPORT_JSON = "transform_report_json"
 SEARCH_CSV = "search_csv"
+QUARANTINE = "school_quarantine"
 
 
 def write_csv(store: VersionedStore, name: str, df: DataFrame, count: bool = True) -> WriteResult:
