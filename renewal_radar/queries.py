@@ -4,8 +4,10 @@ Every function here takes ``(spark, source_dir)``: it reads ``schools``,
 ``users``, ``logins`` and ``study_sessions`` from ``source_dir`` with their
 declared schemas, runs one job of the library with the default settings
 (clock 2024-01-31 12:00:00 UTC) and returns the result DataFrame without
-collecting it. Jobs that write (snapshots, exports, outbox) write under the
-session's shared work folder (``spark.checkpoint.dir``).
+collecting it. Jobs whose purpose includes storing a result (the mart, the
+alerts, the quarantine, the cleaning report, snapshots, exports, the outbox)
+write it under a fresh folder of the session's shared work folder
+(``spark.checkpoint.dir``) and return what they stored, read back.
 """
 
 from __future__ import annotations
