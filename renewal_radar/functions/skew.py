@@ -3,8 +3,9 @@
 ``split_hot_join`` joins a table with any number of rows per key (``many``)
 to a table with one row per key (``one``). Keys that hold at least
 ``hot_share`` of ``many``'s rows are "hot": there can be at most
-``1 / hot_share`` of them, so they and their ``one`` rows are broadcast,
-and the hot rows are joined map-side without a shuffle. Every other key
+``1 / hot_share`` of them, so they and their ``one`` rows are broadcast
+(one broadcast, used both to join the hot rows map-side and to keep them
+out of the shuffle join). Every other key
 holds less than ``hot_share`` of the rows and goes through the ordinary
 shuffle join. In a left join, rows with a NULL key can never match, so
 they skip the join (and its shuffle, where they would all land in one
@@ -46,10 +47,15 @@ def split_hot_join(
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     keyed = many.where(F.col(key).isNotNull())
-    hot = F.broadcast(hot_keys(counts if counts is not None else key_counts(keyed, key), key, hot_share))
-    hot_one = F.broadcast(one.join(hot, key, "left_semi"))
-    hot_rows = keyed.join(hot, key, "left_semi").join(hot_one, key, how)
-    cold_rows = keyed.join(hot, key, "left_anti").join(one, key, how)
+    hot = hot_keys(counts if counts is not None else key_counts(keyed, key), key, hot_share)
+    # One broadcast: the hot keys with their ``one`` row (NULLs and no marker when absent).
+    marked = one.withColumn("_in_one", F.lit(True))
+    hot_one = F.broadcast(hot.join(marked, key, "left"))
+    hot_rows = keyed.join(hot_one, key, "inner")
+    if how == "inner":
+        hot_rows = hot_rows.where(F.col("_in_one").isNotNull())
+    hot_rows = hot_rows.drop("_in_one")
+    cold_rows = keyed.join(hot_one, key, "left_anti").join(one, key, how)
     joined = hot_rows.unionByName(cold_rows)
     if how == "inner":
         return joined
