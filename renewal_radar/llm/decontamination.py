@@ -93,6 +93,12 @@ def without_passages(docs: DataFrame, hits: DataFrame) -> DataFrame:
     return docs.join(cut, "doc_id", "left").withColumn("text", text).select(*docs.columns)
 
 
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The rows of ``docs`` without any benchmark passage."""
+    hits = benchmark_hits(docs, benchmark, window).where(F.size("hit_words") > 0).select("doc_id")
+    return docs.join(hits, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document the words and benchmark items that it has in common with the benchmark."""
     hits = benchmark_hits(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))

@@ -121,6 +121,18 @@ def train(texts: DataFrame, per_language: int = TRAINING_TEXTS, k: int = CENTROI
     return LanguageModel(idf, np.array([r["centroid"] for r in rows], dtype=np.float32).reshape(-1, BUCKETS), [r["lang"] for r in rows])
 
 
+def languages_of(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each text the number of its language (one more than the last for "und") and the cosine to the nearest centroid."""
+    best, score = np.full(len(column), len(model.languages)), np.zeros(len(column))
+    for first, counts in bucket_counts(column) if model.languages else ():
+        cosines = text_vectors(counts, model.idf) @ model.centroids.T
+        best[first : first + len(counts)] = cosines.argmax(axis=1)
+        score[first : first + len(counts)] = np.clip(cosines.max(axis=1), 0, 1)
+    lettered = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+    best[~lettered], score[~lettered] = len(model.languages), 0
+    return best, score
+
+
 def predict(docs: DataFrame, model: LanguageModel, least_cosine: float = LEAST_COSINE) -> DataFrame:
     """``docs`` with lang_pred, score (the cosine to the nearest centroid, 0 to 1) and in_known_language.
 
@@ -134,21 +146,26 @@ def predict(docs: DataFrame, model: LanguageModel, least_cosine: float = LEAST_C
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in batches:
-            column = batch.column("text")
-            best, score = np.full(len(column), len(names) - 1), np.zeros(len(column))
-            for first, counts in bucket_counts(column) if model.languages else ():
-                cosines = text_vectors(counts, model.idf) @ model.centroids.T
-                best[first : first + len(counts)] = cosines.argmax(axis=1)
-                score[first : first + len(counts)] = np.clip(cosines.max(axis=1), 0, 1)
-            lettered = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-            best[~lettered], score[~lettered] = len(names) - 1, 0
-            known = (score >= least_cosine) & (best < len(names) - 1)
+            best, score = languages_of(model, batch.column("text"))
+            known = (best < len(model.languages)) & (score >= least_cosine)
             columns = [*batch.columns, pa.array(names[best], pa.string()), pa.array(score), pa.array(known)]
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, *(f.name for f in added)])
 
     return docs.mapInArrow(predicted, StructType([*docs.schema.fields, *added]))
 
 
+def documents_in_known_languages(docs: DataFrame, model: LanguageModel, least_cosine: float = LEAST_COSINE) -> DataFrame:
+    """The rows of ``docs`` whose text is near enough to a centroid; texts without a letter aren't."""
+    ship_package(docs.sparkSession)
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best, score = languages_of(model, batch.column("text"))
+            yield batch.filter(pa.array((best < len(model.languages)) & (score >= least_cosine)))
+
+    return docs.mapInArrow(known, docs.schema)
+
+
 def held_out() -> Column:
     """Every third document by a checksum of its id: kept from training, for measuring."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1

@@ -204,6 +204,12 @@ def duplicate_groups(docs: DataFrame, words: int = WORDS, least_percent: int = L
     )
 
 
+def without_duplicates(docs: DataFrame, words: int = WORDS, least_percent: int = LEAST_PERCENT) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest doc_id."""
+    dropped = duplicate_groups(docs, words, least_percent).where("NOT kept").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate group of every document, by four-word shingles."""
     return duplicate_groups(read_table(spark, source_dir, "documents"), words=4)

@@ -152,6 +152,17 @@ def score(docs: DataFrame, model: QualityModel, least: float = LEAST_SCORE) -> D
     return docs.mapInArrow(scored, schema)
 
 
+def good_documents(docs: DataFrame, model: QualityModel, least: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``."""
+    ship_package(docs.sparkSession)
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(score_texts(model, batch.column("text")) >= least))
+
+    return docs.mapInArrow(good, docs.schema)
+
+
 def held_out() -> Column:
     """Every fifth document by a checksum of its id: kept from training, for measuring."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
