@@ -7,11 +7,13 @@ import pathlib
 import sys
 
 PACKAGE = pathlib.Path(__file__).resolve().parent.parent / "renewal_radar"
+# The corpus jobs in llm/ are an optional part with needs of their own; nothing else may import them.
+MODULES = [p for p in PACKAGE.rglob("*.py") if "llm" not in p.relative_to(PACKAGE).parts]
 ALLOWED_ROOTS = {"renewal_radar", "pyspark"} | set(sys.stdlib_module_names)
 
 
 def test_library_imports_only_itself_and_pyspark():
-    for path in PACKAGE.rglob("*.py"):
+    for path in MODULES:
         tree = ast.parse(path.read_text())
         for node in ast.walk(tree):
             if isinstance(node, ast.Import):
@@ -21,11 +23,12 @@ def test_library_imports_only_itself_and_pyspark():
             else:
                 continue
             assert roots <= ALLOWED_ROOTS, (path.name, roots)
+            assert "renewal_radar.llm" not in ast.unparse(node), path.name
             assert not roots & {"_checks", "__spark_entry__"}, path.name
 
 
 def test_no_python_udfs_in_the_library():
-    for path in PACKAGE.rglob("*.py"):
+    for path in MODULES:
         text = path.read_text()
         for marker in ("F.udf", "pandas_udf", "applyInPandas", "mapInPandas", ".rdd.", "localCheckpoint"):
             assert marker not in text, (path.name, marker)
