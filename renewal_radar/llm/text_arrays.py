@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 # Odd 64-bit constants: the base of the word hash, its inverse modulo 2**64, and multipliers that mix.
 BASE = 0x9E3779B97F4A7C15
