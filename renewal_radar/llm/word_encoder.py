@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import functools
 import os
+from array import array
 
-import numpy as np
 import pyarrow as pa
 
 from renewal_radar.llm.text_arrays import text_slices
 
-#: Words whose ids a worker remembers; it starts anew beyond that.
-MOST_WORDS = 400_000
+#: Words whose ids a worker remembers; beyond that, those not met again for as many new words are forgotten.
+MOST_WORDS = 300_000
 
 # ASCII marks that a word can end with. An apostrophe may belong to the letters after it, so it isn't one.
 END_MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum() and c != ord("'"))
@@ -35,34 +35,43 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[bytes, bytes] = {b"": b""}
+        self.words: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _letters(self, words: list[bytes]) -> list[bytes]:
-        """Words of letters only are one piece each for the tokenizer's model."""
+    def _letters(self, words: list[str]) -> list[bytes]:
+        """Words of letters only are one piece each for the tokenizer's model; plain a-z needs no preparation."""
         tokenizer = self.tokenizer
-        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(b" ".join(words).decode()))
-        if len(pieces) != len(words):
-            return self._whole([w.decode() for w in words])
-        return [np.array([t.id for t in tokenizer.model.tokenize(piece)], dtype="<u4").tobytes() for piece, _ in pieces]
+        wide = [w for w in words if not w.isascii()]
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(" ".join(wide))) if wide else []
+        if len(pieces) != len(wide):
+            return self._whole(words)
+        prepared = dict(zip(wide, (piece for piece, _ in pieces)))
+        split = tokenizer.model.tokenize
+        return [array("I", [t.id for t in split(prepared.get(w, w))]).tobytes() for w in words]
 
     def _learn(self, new: set[bytes]) -> None:
+        """Put the ids of new words into ``words``."""
         if len(self.words) > MOST_WORDS:
-            self.words = {b"": b""}
-        ends = {}
-        for word in new:
+            self.older, self.words = self.words, {}
+        known = self.older.keys() & new
+        self.words.update((w, self.older[w]) for w in known)
+        stems, ends = {}, {}
+        for word in new - known:
             stem = word.rstrip(END_MARKS)
             if len(stem) < len(word) and stem and stem.decode()[-1].isalnum():
-                ends[word] = stem, word[len(stem) :]
-        simple = ({w for w in new if w not in ends} | {part for parts in ends.values() for part in parts}) - self.words.keys()
-        letters = [w for w in simple if w.decode().isalpha()]
-        other = list(simple.difference(letters))
-        self.words.update(zip(letters, self._letters(letters) if letters else ()))
-        self.words.update(zip(other, self._whole([w.decode() for w in other]) if other else ()))
-        for word, (stem, end) in ends.items():
-            self.words[word] = self.words[stem] + self.words[end]
+                stems[word], ends[word] = stem, word[len(stem) :]
+        simple = new - known - stems.keys() | {*stems.values(), *ends.values()}
+        known = simple & self.older.keys()
+        self.words.update((w, self.older[w]) for w in known)
+        simple = {w: w.decode() for w in simple - self.words.keys()}
+        letters = [w for w, text in simple.items() if text.isalpha()]
+        other = [w for w, text in simple.items() if not text.isalpha()]
+        self.words.update(zip(letters, self._letters([simple[w] for w in letters])))
+        self.words.update(zip(other, self._whole([simple[w] for w in other]) if other else ()))
+        self.words.update((w, self.words[stem] + self.words[ends[w]]) for w, stem in stems.items())
 
     def encode(self, column: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null is empty."""
@@ -72,11 +81,9 @@ class WordEncoder:
             whole = [data[a:b] for a, b in zip(texts.bounds[:-1].tolist(), texts.bounds[1:].tolist())]
             # A special token is found in the text as it is, upper case and all, so such texts go the plain way.
             split = [t.lower().replace(b"\n", b" ").split(b" ") if b"<|" not in t else None for t in whole]
-            new = set().union(*(s for s in split if s)) - self.words.keys()
-            if new:
-                if len(self.words) > MOST_WORDS:
-                    new = set().union(*(s for s in split if s))
-                self._learn(new)
+            met = set().union(*(s for s in split if s))
+            if len(self.words) > MOST_WORDS or not met <= self.words.keys():
+                self._learn(met if len(self.words) > MOST_WORDS else met - self.words.keys())
             ids = self.words.__getitem__
             found += [b"".join(map(ids, s)) if s is not None else self._whole([t.decode()])[0] for s, t in zip(split, whole)]
         return found
