@@ -36,7 +36,7 @@ def pack(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     parts: list[bytes] = [b""] * n
     for width in np.unique(head["width"]).tolist():
         same = np.flatnonzero(head["width"] == width)
-        bits = (rest[same][:, :, None] >> np.arange(width, dtype=np.uint32) & 1).astype(np.uint8)
+        bits = np.unpackbits(rest[same].astype("<u4").view(np.uint8).reshape(len(same), BLOCK, 4), axis=2, count=width, bitorder="little")
         packed = np.packbits(bits.reshape(len(same), -1), axis=1, bitorder="little")
         for k, row in zip(same.tolist(), packed):
             parts[k] = row.tobytes()
@@ -60,8 +60,9 @@ def unpack(data: bytes, starts: np.ndarray) -> np.ndarray:
         same = np.flatnonzero(head["width"] == width)
         packed = raw[body[same][:, None] + np.arange(width * BLOCK // 8)]
         bits = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(same), BLOCK, width)
-        for bit in range(width):
-            table[same] |= bits[:, :, bit].astype(np.uint32) << np.uint32(bit)
+        wide = np.zeros((len(same), BLOCK, 32), dtype=np.uint8)
+        wide[:, :, :width] = bits
+        table[same] = np.packbits(wide, axis=2, bitorder="little").view("<u4")[:, :, 0]
     for k in np.flatnonzero(head["exceptions"]).tolist():
         low, count = int(body[k]) + int(head["width"][k]) * BLOCK // 8, int(head["exceptions"][k])
         table[k, raw[low : low + count]] = np.frombuffer(data, dtype="<u4", count=count, offset=low + count)
