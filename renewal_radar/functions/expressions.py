@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -21,6 +22,23 @@ def ts_literal(instant: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
+def utc_instant(value: Column, dtype: T.DataType) -> Column:
+    """``value`` as an instant: text, dates and zoneless timestamps are UTC in any session zone.
+
+    Text must begin with a full date; an offset in it is honoured. Anything else becomes NULL.
+    """
+    if isinstance(dtype, T.TimestampType):
+        return value
+    text = F.trim(value.cast("string"))
+    zoned = text.rlike(r"[T ]\d{1,2}(:\d{1,2}){0,2}(\.\d+)?\s*[A-Za-z+-]")
+    whole = (
+        F.when(text.rlike(r"^\d{4,}-\d{1,2}-\d{1,2}$"), F.concat(text, F.lit("T00:00:00Z")))
+        .when(text.rlike(r"^\d{4,}-\d{1,2}-\d{1,2}[T ]") & zoned, text)
+        .when(text.rlike(r"^\d{4,}-\d{1,2}-\d{1,2}[T ]"), F.concat(text, F.lit("Z")))
+    )
+    return F.try_to_timestamp(whole)
+
+
 def floor_days(later: Column, earlier: Column) -> Column:
     """Whole days from ``earlier`` to ``later``, rounded down (towards minus infinity).
 

@@ -1,16 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 ``split_hot_join`` joins a table with any number of rows per key (``many``)
-to a table with one row per key (``one``). Keys that hold at least
-``hot_share`` of ``many``'s rows are "hot": there can be at most
-``1 / hot_share`` of them, so they and their ``one`` rows are broadcast
-(one broadcast, used both to join the hot rows map-side and to keep them
-out of the shuffle join). Every other key
-holds less than ``hot_share`` of the rows and goes through the ordinary
-shuffle join. In a left join, rows with a NULL key can never match, so
-they skip the join (and its shuffle, where they would all land in one
-partition) and get NULL columns directly. No row is dropped or sampled;
-the parts are disjoint and their union is the whole join.
+to a table with one row per key (``one``). A key with more than a small share
+of ``many``'s rows is cut into slices of about that share: its rows are dealt
+over the slices by a hash of the row, and its single row of ``one`` is repeated
+for each slice. One shuffle join on key and slice then does all the work. Rows
+with a NULL key never match and are dealt over slices as well. ``many`` is read
+twice: once for its key column alone, to count, and once in full.
 """
 
 from __future__ import annotations
@@ -18,10 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# At most 100,000 hot keys (a few MB to broadcast); every other key holds
-# under 1/100,000 of the rows, small enough for one task, and adaptive
-# skew-join splitting remains as a second line.
-DEFAULT_HOT_SHARE = 1e-5
+# A slice holds about this share of all rows, so at most 1,000 keys are cut.
+SLICE_SHARE = 1e-3
 
 
 def key_counts(df: DataFrame, key: str) -> DataFrame:
@@ -29,10 +23,11 @@ def key_counts(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def hot_keys(counts: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``hot_share`` of all rows; at most ``1 / hot_share`` of them."""
+def hot_keys(counts: DataFrame, key: str, slice_share: float = SLICE_SHARE) -> DataFrame:
+    """Keys with more than ``slice_share`` of all rows, at most ``1 / slice_share``, and their number of slices."""
     total = counts.agg(F.sum("_n")).scalar()
-    return counts.where(F.col(key).isNotNull() & (F.col("_n") >= F.lit(hot_share) * total)).select(key)
+    slices = F.ceil(F.col("_n") / (F.lit(slice_share) * total)).cast("int")
+    return counts.where(F.col(key).isNotNull()).select(key, slices.alias("_slices")).where("_slices > 1")
 
 
 def split_hot_join(
@@ -41,24 +36,16 @@ def split_hot_join(
     key: str,
     how: str = "inner",
     counts: DataFrame | None = None,
-    hot_share: float = DEFAULT_HOT_SHARE,
+    slice_share: float = SLICE_SHARE,
 ) -> DataFrame:
-    """``many`` joined to ``one`` (unique on ``key``) with hot keys broadcast; ``how`` is inner or left."""
+    """``many`` joined to ``one`` (unique on ``key``) with hot keys in slices; ``how`` is inner or left."""
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    keyed = many.where(F.col(key).isNotNull())
-    hot = hot_keys(counts if counts is not None else key_counts(keyed, key), key, hot_share)
-    # One broadcast: the hot keys with their ``one`` row (NULLs and no marker when absent).
-    marked = one.withColumn("_in_one", F.lit(True))
-    hot_one = F.broadcast(hot.join(marked, key, "left"))
-    hot_rows = keyed.join(hot_one, key, "inner")
     if how == "inner":
-        hot_rows = hot_rows.where(F.col("_in_one").isNotNull())
-    hot_rows = hot_rows.drop("_in_one")
-    cold_rows = keyed.join(hot_one, key, "left_anti").join(one, key, how)
-    joined = hot_rows.unionByName(cold_rows)
-    if how == "inner":
-        return joined
-    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in one.schema.fields if f.name != key]
-    unmatched = many.where(F.col(key).isNull()).select(key, *[c for c in many.columns if c != key], *missing)
-    return joined.unionByName(unmatched)
+        many = many.where(F.col(key).isNotNull())
+    hot = F.broadcast(hot_keys(counts if counts is not None else key_counts(many, key), key, slice_share))
+    slices = F.when(F.col(key).isNull(), int(1 / slice_share)).otherwise(F.coalesce("_slices", F.lit(1)))
+    row = F.xxhash64(*many.columns)
+    dealt = many.join(hot, key, "left").withColumn("_slice", F.pmod(row, slices).cast("int")).drop("_slices")
+    repeated = one.join(hot, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)))
+    return dealt.join(repeated.drop("_slices"), [key, "_slice"], how).drop("_slice")

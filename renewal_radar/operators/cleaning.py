@@ -22,6 +22,7 @@ from renewal_radar.functions.expressions import (
     floor_days,
     round_half_even,
     ts_literal,
+    utc_instant,
 )
 from renewal_radar.functions.skew import split_hot_join
 from renewal_radar.schemas import SCHOOL_COLUMNS
@@ -38,23 +39,14 @@ def coerce_timestamps(df: DataFrame, columns: list[str] | tuple[str, ...]) -> Da
     """Make each named column a UTC instant; unreadable text becomes NULL, no row is dropped.
 
     Instants pass unchanged. Text is read as ISO-8601 date or date-time; an
-    offset is honoured and zoneless text is taken in the session zone
-    (UTC in every job). Zoneless timestamps are taken as UTC.
+    offset is honoured, and zoneless text and timestamps are taken as UTC
+    whatever the session zone. A time without a date is unreadable.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     out = df
     for name in columns:
-        dtype = types[name]
-        if isinstance(dtype, T.TimestampType):
-            continue
-        if isinstance(dtype, T.TimestampNTZType):
-            converted = F.to_utc_timestamp(F.col(name).cast("timestamp"), F.current_timezone())
-        elif isinstance(dtype, T.DateType):
-            converted = F.col(name).cast("timestamp")
-        else:
-            text = F.trim(F.col(name).cast("string"))
-            converted = F.when(text != "", F.try_to_timestamp(text))
-        out = out.withColumn(name, converted)
+        if not isinstance(types[name], T.TimestampType):
+            out = out.withColumn(name, utc_instant(F.col(name), types[name]))
     return out
 
 
@@ -130,7 +122,7 @@ def npsn_duplicate_flag(clean: DataFrame) -> DataFrame:
     counts, so a number shared by very many schools costs one row per
     task), and the shared numbers are joined back. A number held by a large
     share of the schools (say the empty text) would make that join one huge
-    task, so hot numbers are joined through a bounded broadcast
+    task, so the schools of a hot number are dealt over several
     (``split_hot_join``). NULL numbers never join and get false. No row is
     removed.
     """

@@ -494,3 +494,42 @@ DIGEST_JSON_EXPORT = with_pipeline(
   least((SELECT count(*) FROM alerts), 10)::BIGINT AS items
 UNION ALL SELECT 'transform_report', (SELECT count(*) FROM mart)::BIGINT, (SELECT count(*) FROM alerts)::BIGINT"""
 )
+STALE_ACTIVITY = with_pipeline(
+    """SELECT school_id, school_name, timezone('UTC', school_last_active) AS school_last_active, days_since_last_active, study_hours,
+  timezone('UTC', last_study_date) AS last_study_date, days_since_last_study
+FROM mart WHERE contract_status = 'aktif' AND days_since_last_active > 90 AND study_hours > 0"""
+)
+COHORT_RETENTION = with_pipeline(
+    """SELECT acquisition_year, schools, active_schools, recent_login_schools,
+  active_schools / schools AS active_share, recent_login_schools / schools AS recent_login_share
+FROM (SELECT acquisition_year, count(*) AS schools, count(*) FILTER (contract_status = 'aktif') AS active_schools,
+  count(*) FILTER (days_since_last_active <= 90) AS recent_login_schools FROM mart WHERE acquisition_year IS NOT NULL GROUP BY 1)"""
+)
+USAGE_TREND = with_pipeline(
+    """SELECT m.school_id, m.days_to_expire,
+  (SELECT count(DISTINCT l.user_id) FROM logins l JOIN users u ON u.id = l.user_id WHERE u.school_id = m.school_id AND u.dummy = false
+    AND l.last_active <= TIMESTAMPTZ '2024-01-31 12:00:00+00' AND l.last_active > TIMESTAMPTZ '2024-01-31 12:00:00+00' - INTERVAL 2184 HOUR) AS login_users_recent,
+  (SELECT count(DISTINCT l.user_id) FROM logins l JOIN users u ON u.id = l.user_id WHERE u.school_id = m.school_id AND u.dummy = false
+    AND l.last_active <= TIMESTAMPTZ '2024-01-31 12:00:00+00' - INTERVAL 2184 HOUR AND l.last_active > TIMESTAMPTZ '2024-01-31 12:00:00+00' - INTERVAL 4368 HOUR) AS login_users_earlier,
+  coalesce((SELECT sum(s.duration) FROM study_sessions s JOIN users u ON u.id = s.user_id WHERE u.school_id = m.school_id AND u.dummy = false
+    AND s.created_at <= TIMESTAMPTZ '2024-01-31 12:00:00+00' AND s.created_at > TIMESTAMPTZ '2024-01-31 12:00:00+00' - INTERVAL 2184 HOUR), 0) AS study_seconds_recent,
+  coalesce((SELECT sum(s.duration) FROM study_sessions s JOIN users u ON u.id = s.user_id WHERE u.school_id = m.school_id AND u.dummy = false
+    AND s.created_at <= TIMESTAMPTZ '2024-01-31 12:00:00+00' - INTERVAL 2184 HOUR AND s.created_at > TIMESTAMPTZ '2024-01-31 12:00:00+00' - INTERVAL 4368 HOUR), 0) AS study_seconds_earlier
+FROM mart m WHERE m.contract_status = 'aktif'"""
+)
+SOURCE_AUDIT = """WITH facts AS (
+  SELECT 'schools' AS "table", 'repeated_id' AS "check", (SELECT count(*) FROM schools WHERE id IN (SELECT id FROM schools GROUP BY id HAVING count(*) > 1)) AS failed_rows
+  UNION ALL SELECT 'users', 'repeated_id', (SELECT count(*) FROM users WHERE id IN (SELECT id FROM users GROUP BY id HAVING count(*) > 1))
+  UNION ALL SELECT 'users', 'no_school', (SELECT count(*) FROM users WHERE school_id IS NULL OR school_id <= 0)
+  UNION ALL SELECT 'users', 'unknown_school', (SELECT count(*) FROM users WHERE school_id > 0 AND school_id NOT IN (SELECT id FROM schools))
+  UNION ALL SELECT 'logins', 'unknown_user', (SELECT count(*) FROM logins WHERE user_id NOT IN (SELECT id FROM users))
+  UNION ALL SELECT 'logins', 'no_date', (SELECT count(*) FROM logins WHERE last_active IS NULL)
+  UNION ALL SELECT 'logins', 'future_date', (SELECT count(*) FROM logins WHERE last_active > TIMESTAMPTZ '2024-01-31 12:00:00+00')
+  UNION ALL SELECT 'logins', 'repeated_row', (SELECT count(*) FROM logins) - (SELECT count(*) FROM (SELECT DISTINCT * FROM logins))
+  UNION ALL SELECT 'study_sessions', 'unknown_user', (SELECT count(*) FROM study_sessions WHERE user_id NOT IN (SELECT id FROM users))
+  UNION ALL SELECT 'study_sessions', 'no_date', (SELECT count(*) FROM study_sessions WHERE created_at IS NULL)
+  UNION ALL SELECT 'study_sessions', 'future_date', (SELECT count(*) FROM study_sessions WHERE created_at > TIMESTAMPTZ '2024-01-31 12:00:00+00')
+  UNION ALL SELECT 'study_sessions', 'repeated_row', (SELECT count(*) FROM study_sessions) - (SELECT count(*) FROM (SELECT DISTINCT * FROM study_sessions))
+  UNION ALL SELECT 'study_sessions', 'no_duration', (SELECT count(*) FROM study_sessions WHERE duration IS NULL OR duration <= 0))
+SELECT "table", "check", failed_rows, CASE "table" WHEN 'schools' THEN (SELECT count(*) FROM schools) WHEN 'users' THEN (SELECT count(*) FROM users)
+  WHEN 'logins' THEN (SELECT count(*) FROM logins) ELSE (SELECT count(*) FROM study_sessions) END AS total_rows FROM facts"""

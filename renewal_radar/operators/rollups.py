@@ -62,8 +62,8 @@ def user_counts(users: DataFrame) -> DataFrame:
 def logins_by_school(logins: DataFrame, users: DataFrame) -> DataFrame:
     """Each login of a tracked user, with that user's ``school_id``; repeats stay.
 
-    Row-level output, so the join cannot be pre-aggregated: accounts with a
-    large share of the rows are joined through a bounded broadcast.
+    Row-level output, so the join cannot be pre-aggregated: the rows of
+    an account with a large share are dealt over several tasks.
     """
     return split_hot_join(logins, tracked_users(users), "user_id").select("user_id", "school_id", "last_active")
 

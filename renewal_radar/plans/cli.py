@@ -15,12 +15,14 @@ the chain.
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+from renewal_radar import schemas
 from renewal_radar.plans import nightly
 from renewal_radar.settings import Settings
 from renewal_radar.sources import jdbc
@@ -34,25 +36,55 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--sources", help="folder holding schools/users/logins/study_sessions.parquet")
     p.add_argument("--jdbc-url", help="read the sources over JDBC instead")
     p.add_argument("--jdbc-driver", help="JDBC driver class")
-    p.add_argument("--as-of", help="the run clock, ISO-8601 (default: 2024-01-31T12:00:00+00:00)")
+    p.add_argument("--jdbc-user", help="database user")
+    p.add_argument("--jdbc-password-env", help="environment variable that holds the database password")
+    p.add_argument("--table", action="append", default=[], metavar="NAME=TABLE", help="database table or subquery of a source")
+    p.add_argument(
+        "--split",
+        action="append",
+        default=[],
+        metavar="NAME=COLUMN:LOWER:UPPER:PARTITIONS",
+        help="read a source in parallel, by ranges of a numeric column",
+    )
+    p.add_argument("--as-of", help="the run clock, ISO-8601 (default: the current time)")
     p.add_argument("--title", help="title line of the message")
     return p
 
 
+def _pairs(options: list[str]) -> dict[str, str]:
+    pairs = dict(option.split("=", 1) for option in options)
+    if unknown := pairs.keys() - schemas.SOURCES.keys():
+        raise SystemExit(f"no source named {', '.join(sorted(unknown))}")
+    return pairs
+
+
+def table_splits(options: list[str]) -> dict[str, jdbc.TableSplit]:
+    """``--split`` options by source name."""
+    splits = {}
+    for name, text in _pairs(options).items():
+        column, lower, upper, partitions = text.rsplit(":", 3)
+        splits[name] = jdbc.TableSplit(column, int(lower), int(upper), int(partitions))
+    return splits
+
+
+def run_settings(as_of: str | None, title: str | None) -> Settings:
+    """The settings of a run; its clock is the current time unless one is given."""
+    settings = Settings().with_as_of(datetime.fromisoformat(as_of) if as_of else datetime.now(tz=timezone.utc))
+    return replace(settings, report_title=title) if title else settings
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    settings = Settings()
-    if args.as_of:
-        settings = settings.with_as_of(datetime.fromisoformat(args.as_of))
-    if args.title:
-        settings = replace(settings, report_title=args.title)
+    settings = run_settings(args.as_of, args.title)
     spark = SparkSession.builder.appName(f"renewal_radar_{args.stage}").getOrCreate()
     folders = nightly.Folders.under(args.root.rstrip("/"))
 
     def sources():
         if args.jdbc_url:
-            props = {"driver": args.jdbc_driver} if args.jdbc_driver else None
-            return jdbc.read_sources(spark, args.jdbc_url, properties=props)
+            password = os.environ[args.jdbc_password_env] if args.jdbc_password_env else None
+            given = {"driver": args.jdbc_driver, "user": args.jdbc_user, "password": password}
+            properties = {k: v for k, v in given.items() if v is not None}
+            return jdbc.read_sources(spark, args.jdbc_url, _pairs(args.table), table_splits(args.split), properties)
         if not args.sources:
             raise SystemExit("--sources or --jdbc-url is needed")
         return read_sources(spark, args.sources)

@@ -16,6 +16,7 @@ the lineage of the later steps.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import Callable
@@ -33,6 +34,8 @@ from renewal_radar.sources import publish
 from renewal_radar.sources.store import VersionedStore, append_rows
 from renewal_radar.sources.tables import Sources
 
+log = logging.getLogger(__name__)
+
 LAKE_TABLE_NAMES = ("school_master", "user_counts", "login_rollup", "study_rollup")
 RUN_HISTORY = "run_history"
 OUTBOX = "outbox"
@@ -85,7 +88,8 @@ def lake_extract(
 
     One table failing (read, build or write) gives an ``error`` audit row
     with ``rows = 0`` and leaves that table's previous snapshot in place;
-    the other tables still load. Audit rows are appended to the run history.
+    the other tables still load. Each audit row joins the run history as soon
+    as its table is done, so the history also tells of a run that was stopped.
     """
     use_utc(spark)
     store = VersionedStore(spark, lake_root)
@@ -100,9 +104,9 @@ def lake_extract(
         except RunStopped:
             raise
         except Exception as exc:  # the run goes on with the other tables
-            audit.append((run_time, name, 0, "error", f"{type(exc).__name__}: {exc}"[:2000]))
+            audit.append((run_time, name, 0, "error", f"{type(exc).__name__}: {exc}"))
+        append_rows(spark, f"{lake_root}/{RUN_HISTORY}", audit[-1:], schemas.RUN_HISTORY)
         _stop_check(stop_at, f"extract:{name}")
-    append_rows(spark, f"{lake_root}/{RUN_HISTORY}", audit, schemas.RUN_HISTORY)
     return spark.createDataFrame(audit, schemas.RUN_HISTORY)
 
 
@@ -147,13 +151,13 @@ def transform_publish(
     use_utc(spark)
     out = VersionedStore(spark, out_root)
     inputs = read_lake(spark, lake_root)
-    mart_rows = out.write(publish.MART_PARQUET, mart.mart_from_lake(inputs, settings)).rows
+    mart_written = out.write(publish.MART_PARQUET, mart.mart_from_lake(inputs, settings))
     _stop_check(stop_at, "publish:mart")
-    stored_mart = out.read(publish.MART_PARQUET, schemas.MART)
+    stored_mart = out.read(publish.MART_PARQUET, schemas.MART, path=mart_written.path)
     publish.publish_mart_csv(out, stored_mart, count=False)
-    alert_rows = out.write(publish.ALERTS_PARQUET, A.alerts(stored_mart, settings)).rows
+    alerts_written = out.write(publish.ALERTS_PARQUET, A.alerts(stored_mart, settings))
     _stop_check(stop_at, "publish:alerts")
-    stored_alerts = out.read(publish.ALERTS_PARQUET, schemas.ALERTS)
+    stored_alerts = out.read(publish.ALERTS_PARQUET, schemas.ALERTS, path=alerts_written.path)
     publish.publish_alerts_csv(out, stored_alerts, count=False)
     publish.write_json(out, publish.DIGEST_JSON, digest.daily_digest(stored_mart, stored_alerts, settings))
     report = cleaning.cleaning_report(
@@ -161,12 +165,12 @@ def transform_publish(
     )
     publish.write_json(out, publish.REPORT_JSON, cleaning.report_document(report, settings.run_stamp))
     out.write(publish.QUARANTINE, cleaning.school_quarantine(inputs.school_master, settings), count=False)
-    rows = [("mart", mart_rows), ("alerts", alert_rows), ("digest", 1), ("transform_report", 1)]
+    rows = [("mart", mart_written.rows), ("alerts", alerts_written.rows), ("digest", 1), ("transform_report", 1)]
     return spark.createDataFrame(rows, "output string, rows bigint")
 
 
 def outbox_name(settings: Settings) -> str:
-    return f"{OUTBOX}/as_of={settings.as_of_utc.strftime('%Y%m%dT%H%M%S')}"
+    return f"{OUTBOX}/as_of={settings.as_of_utc.strftime('%Y%m%dT%H%M%S.%f')}"
 
 
 def notify(spark: SparkSession, out_root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -214,7 +218,10 @@ def daily_run(
         try:
             if stage == "extract":
                 audit = lake_extract(spark, sources, folders.lake, run_time, stop_at=stop_at)
-                ok = audit.where(F.col("status") != "ok").limit(1).count() == 0
+                errors = audit.where(F.col("status") != "ok").collect()  # at most one row per lake table
+                for row in errors:
+                    log.error("%s wasn't loaded: %s", row.table, row.error)
+                ok = not errors
             elif stage == "transform":
                 transform_publish(spark, folders.lake, folders.out, settings, stop_at=stop_at)
                 ok = True
@@ -224,6 +231,7 @@ def daily_run(
         except RunStopped:
             raise
         except Exception:
+            log.exception("stage %s failed", stage)
             ok = False
         status[stage] = "ok" if ok else "failed"
         failed = not ok

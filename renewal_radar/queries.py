@@ -21,7 +21,7 @@ from renewal_radar import schemas
 
 from renewal_radar.functions.ordering import global_position
 from renewal_radar.operators import alerts as A
-from renewal_radar.operators import cleaning, digest, mart, notifications, rollups, serving
+from renewal_radar.operators import cleaning, digest, insights, mart, notifications, rollups, serving
 from renewal_radar.schemas import SCHOOL_COLUMNS
 from renewal_radar.session import use_utc
 from renewal_radar.settings import DEFAULT_SETTINGS, Settings
@@ -614,3 +614,28 @@ def digest_json_export(spark: SparkSession, source_dir: str) -> DataFrame:
     ).unionByName(
         report_back.select(F.lit("transform_report").alias("document"), F.col("mart_rows").alias("schools"), F.col("alerts_rows").alias("items"))
     )
+
+
+# --- beside the nightly run --------------------------------------------------------------
+
+
+def stale_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active schools that no longer log in but keep the top tier through old study time."""
+    return insights.stale_activity(school_mart(spark, source_dir))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per acquisition year, the shares of schools still under contract and with recent logins."""
+    return insights.cohort_retention(school_mart(spark, source_dir))
+
+
+def usage_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recent use of every active school beside its use in the period before."""
+    s = _sources(spark, source_dir)
+    return insights.usage_trend(school_mart(spark, source_dir), s.users, s.logins, s.study_sessions)
+
+
+def source_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many rows of each source table fail each check."""
+    s = _sources(spark, source_dir)
+    return insights.source_audit(s.schools, s.users, s.logins, s.study_sessions)

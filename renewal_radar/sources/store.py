@@ -2,8 +2,9 @@
 
 A table ``name`` lives in ``<root>/<name>/``. Every write goes to a new
 sub-folder ``v=<sortable id>``, and Spark's job commit drops a ``_SUCCESS``
-marker there only when all tasks have finished. A read takes the newest
-version that carries the marker. So:
+marker there only when all tasks have finished. Versions are numbered on
+from the highest there is, whatever the clock says, and a read takes the
+highest that carries the marker. So:
 
 * a write replaces the table as a whole (a second run leaves no rows of the first);
 * a write that fails, or a run stopped mid-write, leaves the previous
@@ -54,10 +55,6 @@ class WriteResult:
     rows: int | None
 
 
-def _new_version() -> str:
-    return f"{VERSION_PREFIX}{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
-
-
 class VersionedStore:
     """Named tables under one root folder, each write a new committed version."""
 
@@ -72,18 +69,22 @@ class VersionedStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def versions(self, name: str) -> list[str]:
-        """Committed versions of ``name``, oldest first."""
+    def _all_versions(self, name: str) -> list[str]:
         folder = self._Path(self.table_dir(name))
         if not self._fs.exists(folder):
             return []
-        found = []
-        for status in self._fs.listStatus(folder):
-            leaf = status.getPath().getName()
-            if status.isDirectory() and leaf.startswith(VERSION_PREFIX):
-                if self._fs.exists(self._Path(status.getPath(), COMMIT_MARKER)):
-                    found.append(leaf)
-        return sorted(found)
+        found = [s.getPath().getName() for s in self._fs.listStatus(folder) if s.isDirectory()]
+        return sorted(leaf for leaf in found if leaf.startswith(VERSION_PREFIX))
+
+    def versions(self, name: str) -> list[str]:
+        """Committed versions of ``name``, oldest first."""
+        folder = self.table_dir(name)
+        return [v for v in self._all_versions(name) if self._fs.exists(self._Path(f"{folder}/{v}", COMMIT_MARKER))]
+
+    def _next_version(self, name: str) -> str:
+        """A number above all there are, and a random part that keeps two writers apart."""
+        last = max((int(v[len(VERSION_PREFIX) :].partition("-")[0]) for v in self._all_versions(name)), default=0)
+        return f"{VERSION_PREFIX}{last + 1:020d}-{uuid.uuid4().hex[:8]}"
 
     def latest(self, name: str) -> str | None:
         found = self.versions(name)
@@ -108,7 +109,7 @@ class VersionedStore:
         re-ran after losing an executor cannot inflate it. For Parquet this
         reads only the file footers. With ``count=False`` it is skipped (None).
         """
-        path = f"{self.table_dir(name)}/{_new_version()}"
+        path = f"{self.table_dir(name)}/{self._next_version(name)}"
         writer = df.write.mode("errorifexists").format(fmt)
         for key, value in (options or {}).items():
             writer = writer.option(key, value)
@@ -137,8 +138,16 @@ class VersionedStore:
             self._fs.delete(p, True)
 
     # -- reading ------------------------------------------------------------------------
-    def read(self, name: str, schema: T.StructType | None = None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-        path = self.latest(name)
+    def read(
+        self,
+        name: str,
+        schema: T.StructType | None = None,
+        fmt: str = "parquet",
+        options: dict | None = None,
+        path: str | None = None,
+    ) -> DataFrame:
+        """The newest version of ``name``, or the one that a write returned as ``path``."""
+        path = path or self.latest(name)
         if path is None:
             raise MissingTableError(f"no committed version of {name!r} under {self.root}")
         reader = self.spark.read.format(fmt)

@@ -9,6 +9,10 @@ from renewal_radar import queries as Q
 from renewal_radar.operators import reference_sql as R
 
 PAIRS = {
+    "stale_activity": R.STALE_ACTIVITY,
+    "cohort_retention": R.COHORT_RETENTION,
+    "usage_trend": R.USAGE_TREND,
+    "source_audit": R.SOURCE_AUDIT,
     "school_master": R.SCHOOL_MASTER,
     "eligible_users": R.ELIGIBLE_USERS,
     "logins_by_school": R.LOGINS_BY_SCHOOL,

@@ -202,17 +202,17 @@ def test_alert_rows_carry_message_and_sort_columns(spark):
 
 
 def test_split_hot_join_keeps_every_row(spark):
-    from renewal_radar.functions.skew import split_hot_join
+    from renewal_radar.functions.skew import hot_keys, key_counts, split_hot_join
 
     # key 1 holds most rows (hot); NULL keys and keys missing on the other side are kept by a left join
     many = spark.createDataFrame([(1, i) for i in range(500)] + [(2, 0), (3, 0), (None, 0), (None, 1)], "k long, v long")
     one = spark.createDataFrame([(1, "a"), (2, "b"), (4, "d")], "k long, name string")
     for how in ("inner", "left"):
-        got = split_hot_join(many, one, "k", how, hot_share=0.1)
+        got = split_hot_join(many, one, "k", how, slice_share=0.1)
         expected = many.join(one, "k", how)
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    plan = split_hot_join(many, one, "k", hot_share=0.1)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+    # only key 1 is cut into slices
+    assert [tuple(r) for r in hot_keys(key_counts(many, "k"), "k", 0.1).collect()] == [(1, 10)]
 
 
 def test_escape_matches_character_rule(spark):
