@@ -54,24 +54,22 @@ class WordEncoder:
 
     def _learn(self, new: set[bytes]) -> None:
         """Put the ids of new words into ``words``."""
-        if len(self.words) > MOST_WORDS:
-            self.older, self.words = self.words, {}
-        known = self.older.keys() & new
-        self.words.update((w, self.older[w]) for w in known)
+        words, older = self.words, self.older
+        words.update((w, older[w]) for w in new if w in older)
+        new = {w for w in new if w not in words}
         stems, ends = {}, {}
-        for word in new - known:
+        for word in new:
             stem = word.rstrip(END_MARKS)
             if len(stem) < len(word) and stem and stem.decode()[-1].isalnum():
                 stems[word], ends[word] = stem, word[len(stem) :]
-        simple = new - known - stems.keys() | {*stems.values(), *ends.values()}
-        known = simple & self.older.keys()
-        self.words.update((w, self.older[w]) for w in known)
-        simple = {w: w.decode() for w in simple - self.words.keys()}
+        simple = {w for w in new if w not in stems} | {*stems.values(), *ends.values()}
+        words.update((w, older[w]) for w in simple if w in older)
+        simple = {w: w.decode() for w in simple if w not in words}
         letters = [w for w, text in simple.items() if text.isalpha()]
         other = [w for w, text in simple.items() if not text.isalpha()]
-        self.words.update(zip(letters, self._letters([simple[w] for w in letters])))
-        self.words.update(zip(other, self._whole([simple[w] for w in other]) if other else ()))
-        self.words.update((w, self.words[stem] + self.words[ends[w]]) for w, stem in stems.items())
+        words.update(zip(letters, self._letters([simple[w] for w in letters])))
+        words.update(zip(other, self._whole([simple[w] for w in other]) if other else ()))
+        words.update((w, words[stem] + words[ends[w]]) for w, stem in stems.items())
 
     def encode(self, column: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null is empty."""
@@ -82,8 +80,9 @@ class WordEncoder:
             # A special token is found in the text as it is, upper case and all, so such texts go the plain way.
             split = [t.lower().replace(b"\n", b" ").split(b" ") if b"<|" not in t else None for t in whole]
             met = set().union(*(s for s in split if s))
-            if len(self.words) > MOST_WORDS or not met <= self.words.keys():
-                self._learn(met if len(self.words) > MOST_WORDS else met - self.words.keys())
+            if len(self.words) > MOST_WORDS:
+                self.older, self.words = self.words, {}
+            self._learn({w for w in met if w not in self.words})
             ids = self.words.__getitem__
             found += [b"".join(map(ids, s)) if s is not None else self._whole([t.decode()])[0] for s, t in zip(split, whole)]
         return found
