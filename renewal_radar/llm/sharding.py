@@ -39,7 +39,7 @@ def communication_matrix(partition_rows: list[int], shards: int, seed: int) -> n
 
 
 def _drawn(draws: np.random.Generator, good: int, bad: int, n: int) -> int:
-    """How many of ``n`` rows drawn from ``good + bad`` are good. Numbers beyond the generator's limit are drawn in halves."""
+    """How many of ``n`` rows drawn from ``good + bad`` are good. From a billion rows on, the generator's limit, a normal draw stands in."""
     if not n or not good:
         return 0
     if not bad:
