@@ -1,13 +1,16 @@
 """Recognises the licence notices in texts.
 
-A licence rule is an ordered list of sentences. Every sentence of a text is brought
-to a plain form and looked up among the known licence sentences. The numbers of the
-known ones, in the order of the text, are then matched against the rules.
+A licence rule is an ordered list of sentences. A text is brought to a plain form, in
+which only words and the breaks between lines and sentences are left. There the known
+licence sentences are found: each begins and ends at a break and may have others inside,
+so it doesn't matter where lines wrap or whether they carry comment marks. The numbers
+of the found ones, in the order of the text, are then matched against the rules.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +76,8 @@ WRAPPED = r"(?<![.!?:;\s])[ \t]*\r?\n[ \t]*(?=[a-z])"
 # A sentence ends at one of .!?:; before a space, and at a line's end. List numbers ("2. ") go with the break.
 SENTENCE_END = r"[.!?;:]+(?:\s+|$)(?:(?:\d{1,2}[.)]|[*-])\s+)?|[\r\n]+"
 NOT_PLAIN = r"[^a-z0-9]+"
+# Stands for every break in the plain form of a text; one in the text itself, as between table cells, is a break too.
+BREAK = "|"
 
 
 def plain(sentence: str) -> str:
@@ -86,12 +91,16 @@ def _known() -> tuple[dict[str, int], list[tuple[str, str]]]:
     rules = []
     for licence, notices in NOTICES.items():
         for notice in notices:
-            # The same breaks as in texts, so that a colon or abbreviation splits a rule's sentence likewise.
-            parts = [p for sentence in notice for p in map(plain, re.split(SENTENCE_END, sentence)) if p]
-            rules.append((licence, " ".join(["", *(str(numbers.setdefault(p, len(numbers))) for p in parts), ""])))
+            rules.append((licence, " ".join(["", *(str(numbers.setdefault(plain(s), len(numbers))) for s in notice), ""])))
     return numbers, rules
 
 
+def _finder(sentences: Iterable[str]) -> str:
+    """A pattern that finds plain sentences from break to break, with any breaks inside; of two that fit, the longer."""
+    longest_first = sorted(sentences, key=len, reverse=True)
+    return r"\| ?(?:" + "|".join(s.replace(" ", "[ |]+") for s in longest_first) + r")(?= ?\|)"
+
+
 def licence_notices(docs: DataFrame) -> DataFrame:
     """The licences that each text names: doc_id, licences, notices and n_sentences.
 
@@ -101,12 +110,14 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     """
     numbers, rules = _known()
     known = F.create_map(*(F.lit(x) for pair in numbers.items() for x in pair))
-    sentences = F.split(F.regexp_replace(F.col("text"), WRAPPED, " "), SENTENCE_END)
-    forms = F.transform(sentences, lambda s: F.trim(F.regexp_replace(F.lower(s), NOT_PLAIN, " ")))
-    found = docs.select("doc_id", F.coalesce(F.filter(forms, lambda s: s != ""), F.array().cast("array<string>")).alias("sentences")).select(
+    sentences = F.split(F.regexp_replace(F.col("text"), WRAPPED, BREAK), SENTENCE_END)
+    forms = F.transform(sentences, lambda s: F.regexp_replace(F.lower(s), r"[^a-z0-9|]+", " "))
+    found = docs.select("doc_id", F.coalesce(F.filter(forms, lambda s: s.rlike("[a-z0-9]")), F.array().cast("array<string>")).alias("sentences"))
+    matches = F.regexp_extract_all(F.concat(F.lit(BREAK), F.array_join("sentences", BREAK), F.lit(BREAK)), F.lit(_finder(numbers)), F.lit(0))
+    found = found.select(
         "doc_id",
         F.size("sentences").alias("n_sentences"),
-        F.filter("sentences", lambda s: s.isin(list(numbers))).alias("notices"),
+        F.transform(matches, lambda s: F.trim(F.regexp_replace(s, NOT_PLAIN, " "))).alias("notices"),
     )
     order = F.concat(F.lit(" "), F.array_join(F.transform("notices", lambda s: known[s].cast("string")), " "), F.lit(" "))
     named = F.array_compact(F.array(*(F.when(F.contains("order", F.lit(numbers)), F.lit(licence)) for licence, numbers in rules)))

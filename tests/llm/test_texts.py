@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from itertools import combinations
 
 import pytest
@@ -104,6 +105,18 @@ def test_licence_rules_need_their_sentences_in_order(spark):
     assert found == {1: ["MIT"], 2: [], 3: ["Apache-2.0", "all rights reserved"], 4: [], 5: [], 6: []}
 
 
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// "])
+def test_licence_notices_are_found_however_their_lines_break(spark, mark):
+    rules = [(licence, notice) for licence, notices in licences.NOTICES.items() for notice in notices]
+    texts = []
+    for width in (80, 47):
+        for _, notice in rules:
+            lines = ["Copyright (c) 2020 Someone", *(line for s in notice for line in textwrap.wrap(f"{s}.", width)), "see the manual"]
+            texts.append("\n".join(mark + line for line in lines))
+    found = {r.doc_id: r.licences for r in licences.licence_notices(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
+    assert [texts[i] for i in found if rules[i % len(rules)][0] not in found[i]] == []
+
+
 def test_quality_model_tells_junk_from_prose(spark):
     junk = "BUY!! NOW!! $$$ ### CLICK!! HERE!! ***"
     rows = [(i, "\n".join([CLEAN] * (1 + i % 3)) if i % 2 else "\n".join([CLEAN] * (i % 3) + [junk] * 3), i % 2) for i in range(80)]
