@@ -117,6 +117,27 @@ def test_licence_notices_are_found_however_their_lines_break(spark, mark):
     assert [texts[i] for i in found if rules[i % len(rules)][0] not in found[i]] == []
 
 
+def test_common_licences_and_every_spdx_tag_are_known(spark):
+    free = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU"
+    texts = {
+        "GPL-2.0-or-later": f"{free} General Public License\nas published by the Free Software Foundation; either version 2\nof the License, or (at your option) any later version.",
+        "LGPL-2.1-or-later": f"{free} Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+        "AGPL-3.0-or-later": f"{free} Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "GPL-3.0-or-later": "# Licensed under the GNU General Public License, version 3\n# or later.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "EPL-2.0": "Eclipse Public License - v 2.0",
+        "CC0-1.0": "CC0 1.0 Universal",
+        "BSD-3-Clause": "\n".join(licences.NOTICES["BSD-3-Clause"][0]).replace("the copyright holder nor", "Some University nor"),
+        "BSD-1-Clause": "/* SPDX-License-Identifier: BSD-1-Clause */",
+        "LicenseRef-Own.2": "An example is SPDX-License-Identifier: LicenseRef-Own.2.",
+        "GPL-2.0-only MIT CC-BY-4.0": "// SPDX-License-Identifier: ((GPL-2.0 WITH Linux-syscall-note) OR mit) AND CC-BY-4.0 and more",
+        "": "SPDX-License-Identifier: NONE",
+    }
+    found = licences.licence_notices(spark.createDataFrame(list(enumerate(texts.values())), DOCS)).collect()
+    assert [" ".join(r.licences) for r in sorted(found)] == list(texts)
+
+
 def test_quality_model_tells_junk_from_prose(spark):
     junk = "BUY!! NOW!! $$$ ### CLICK!! HERE!! ***"
     rows = [(i, "\n".join([CLEAN] * (1 + i % 3)) if i % 2 else "\n".join([CLEAN] * (i % 3) + [junk] * 3), i % 2) for i in range(80)]
