@@ -4,7 +4,8 @@ A text becomes a vector of its three-byte sequences around letters, hashed into
 buckets, weighted by TF-IDF and scaled to length 1. Each language is described by
 several centroids, found by clustering some of its texts, so that a language with
 several kinds of text keeps a tight description of each. A text gets the language
-of the centroid with the largest cosine; one far from every centroid is rejected.
+of the centroid with the largest cosine. It is rejected if it is much farther from
+that centroid than the texts that the centroid was fitted on.
 """
 
 from __future__ import annotations
@@ -29,8 +30,12 @@ BUCKETS = 4096
 CENTROIDS = 4
 #: Texts of each language that its centroids are fitted on, about; document frequencies come from all of them.
 TRAINING_TEXTS = 1000
-#: A text whose cosine to every centroid is below this is in no known language.
-LEAST_COSINE = 0.05
+#: A centroid accepts texts down to SLACK times the cosine that all but LOWEST of its own training texts reach.
+#: Some training texts may have a wrong language, so the very lowest don't count.
+LOWEST = 0.01
+SLACK = 0.6
+#: A centroid of fewer training texts takes the cosines of all of its language.
+OWN_TEXTS = 20
 #: The answer for a text without a letter.
 UNKNOWN = "und"
 
@@ -42,11 +47,12 @@ LETTERS[128:] = np.arange(27, 155)
 
 @dataclass
 class LanguageModel:
-    """Weight of each bucket, and one centroid per row with its language."""
+    """Weight of each bucket, and one centroid per row with its language and the least cosine that it accepts."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
+    least: np.ndarray
 
 
 def bucket_counts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -85,6 +91,27 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centers
 
 
+def least_cosines(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """The least cosine that each centroid accepts, from its own vectors.
+
+    Each vector is compared with the centroid of the others, as a new text would be. A vector
+    that is alone at its centroid tells nothing; if all are, only texts without a common bucket are rejected.
+    """
+    nearest = np.argmax(vectors @ centers.T, axis=1)
+    cosines = np.full(len(vectors), np.nan)
+    for c in range(len(centers)):
+        own = vectors[nearest == c]
+        if len(own) > 1:
+            cosines[nearest == c] = (own * unit_rows(own.sum(axis=0) - own)).sum(axis=1)
+    measured = ~np.isnan(cosines)
+    least = []
+    for c in range(len(centers)):
+        own = measured & (nearest == c)
+        used = cosines[own if own.sum() >= OWN_TEXTS else measured]
+        least.append(SLACK * np.quantile(used, LOWEST) if len(used) else 1e-6)
+    return np.array(least)
+
+
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     texts, found = 0, np.zeros(BUCKETS, dtype=np.int64)
     for batch in batches:
@@ -113,12 +140,15 @@ def train(texts: DataFrame, per_language: int = TRAINING_TEXTS, k: int = CENTROI
         text = group.column("text").combine_chunks()
         vectors = np.concatenate([text_vectors(counts, idf) for _, counts in bucket_counts(text)])
         vectors = np.unique(vectors[vectors.any(axis=1)], axis=0)
-        found = [c.tolist() for c in cluster(vectors, k)] if len(vectors) else []
-        return pa.table({"lang": pa.array([group.column("lang")[0].as_py()] * len(found), pa.string()), "centroid": pa.array(found, pa.list_(pa.float32()))})
+        found = cluster(vectors, k) if len(vectors) else vectors
+        lang = pa.array([group.column("lang")[0].as_py()] * len(found), pa.string())
+        least = least_cosines(vectors, found) if len(found) else []
+        return pa.table({"lang": lang, "centroid": pa.array(found.tolist(), pa.list_(pa.float32())), "least": pa.array(least, pa.float64())})
 
-    rows = picked.select("lang", "text").groupBy("lang").applyInArrow(centroids, "lang string, centroid array<float>").collect()
+    rows = picked.select("lang", "text").groupBy("lang").applyInArrow(centroids, "lang string, centroid array<float>, least double").collect()
     rows = sorted(rows)
-    return LanguageModel(idf, np.array([r["centroid"] for r in rows], dtype=np.float32).reshape(-1, BUCKETS), [r["lang"] for r in rows])
+    centers = np.array([r["centroid"] for r in rows], dtype=np.float32).reshape(-1, BUCKETS)
+    return LanguageModel(idf, centers, [r["lang"] for r in rows], np.array([r["least"] for r in rows], dtype=np.float64))
 
 
 def languages_of(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +163,12 @@ def languages_of(model: LanguageModel, column: pa.Array) -> tuple[np.ndarray, np
     return best, score
 
 
-def predict(docs: DataFrame, model: LanguageModel, least_cosine: float = LEAST_COSINE) -> DataFrame:
+def accepted(model: LanguageModel, best: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """Whether each text is near enough to its centroid, from the results of ``languages_of``."""
+    return score >= np.append(model.least, np.inf)[best]
+
+
+def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with lang_pred, score (the cosine to the nearest centroid, 0 to 1) and in_known_language.
 
     Whole texts count. A null text, and one without a letter, is "und" with score 0 and in no known
@@ -147,21 +182,20 @@ def predict(docs: DataFrame, model: LanguageModel, least_cosine: float = LEAST_C
         names = np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in batches:
             best, score = languages_of(model, batch.column("text"))
-            known = (best < len(model.languages)) & (score >= least_cosine)
-            columns = [*batch.columns, pa.array(names[best], pa.string()), pa.array(score), pa.array(known)]
+            columns = [*batch.columns, pa.array(names[best], pa.string()), pa.array(score), pa.array(accepted(model, best, score))]
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, *(f.name for f in added)])
 
     return docs.mapInArrow(predicted, StructType([*docs.schema.fields, *added]))
 
 
-def documents_in_known_languages(docs: DataFrame, model: LanguageModel, least_cosine: float = LEAST_COSINE) -> DataFrame:
-    """The rows of ``docs`` whose text is near enough to a centroid; texts without a letter aren't."""
+def documents_in_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose text is near enough to its centroid; texts without a letter aren't."""
     ship_package(docs.sparkSession)
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best, score = languages_of(model, batch.column("text"))
-            yield batch.filter(pa.array((best < len(model.languages)) & (score >= least_cosine)))
+            yield batch.filter(pa.array(accepted(model, best, score)))
 
     return docs.mapInArrow(known, docs.schema)
 

@@ -8,6 +8,7 @@ import textwrap
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from renewal_radar.llm import decontamination, language, licences, near_duplicates, quality
 
@@ -163,3 +164,18 @@ def test_language_by_nearest_centroid(spark):
     assert [i for i in new if predicted[i].in_known_language] == [1, 2]
     none = language.train(docs.limit(0))
     assert language.predict(docs, none).where("lang_pred = 'und' AND score = 0").count() == docs.count()
+
+
+def test_other_languages_and_random_letters_are_rejected(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    model = language.train(docs.where(~language.held_out()))
+    letters = random.Random(4)
+    other = [
+        "La mattina il porto era tranquillo e le barche stavano vicine, mentre i pescatori preparavano le reti.",
+        "De haven was rustig in de ochtend en de boten lagen dicht bij elkaar, terwijl de vissers hun netten klaarmaakten.",
+        "Satama oli aamulla hiljainen ja veneet olivat lähellä toisiaan, kun kalastajat valmistelivat verkkojaan.",
+        *(" ".join("".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(n)) for n in (20, 200)),
+    ]
+    assert language.documents_in_known_languages(spark.createDataFrame(list(enumerate(other)), DOCS), model).collect() == []
+    clean = docs.where(language.held_out() & (F.length("text") >= 100))
+    assert language.documents_in_known_languages(clean, model).count() >= 0.99 * clean.count()
