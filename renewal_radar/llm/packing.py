@@ -1,9 +1,10 @@
 """Packs documents into training sequences of a fixed number of tokens.
 
 Each document goes into the open sequence (bin) that it fills best, largest documents
-first. No bin holds two documents of one source or two copies of one text: a bin carries
-the sources and repeated texts that it holds as bits, and the search goes on from the
-tightest bin to the next larger gap until it finds a bin without a conflict.
+first. No bin holds two documents of one source, two copies of one text or two texts of
+one duplicate cluster: a bin carries the sources, repeated texts and clusters that it
+holds as bits, and the search goes on from the tightest bin to the next larger gap until
+it finds a bin without a conflict.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from renewal_radar.llm.near_duplicates import duplicate_groups
 from renewal_radar.llm.tables import read_table, stored
 from renewal_radar.llm.token_files import default_tokenizer
 from renewal_radar.llm.word_encoder import word_encoder
@@ -70,12 +72,12 @@ def _packed(capacity: int):
 
     def packed(group: pa.Table) -> pa.Table:
         group = group.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        sources, copies = group.column("source").to_pylist(), group.column("copy").to_pylist()
-        repeated = {c for c, n in Counter(copies).items() if n > 1 and c is not None}
         numbers: dict[object, int] = defaultdict(lambda: len(numbers))
-        conflicts = [
-            (0 if s is None else 1 << numbers["source", s]) | (1 << numbers["copy", c] if c in repeated else 0) for s, c in zip(sources, copies)
-        ]
+        conflicts = [0] * len(group)
+        for kind in ("source", "copy", "cluster"):
+            values = group.column(kind).to_pylist()
+            repeated = {v for v, n in Counter(values).items() if n > 1 and v is not None}
+            conflicts = [bits | (1 << numbers[kind, v] if v in repeated else 0) for bits, v in zip(conflicts, values)]
         bins, start = best_fit(group.column("n_tokens").to_pylist(), conflicts, capacity)
         bin_id = pa.array(np.array(bins, dtype=np.int64) + (group.column("group")[0].as_py() << 32))
         return group.select(["doc_id", "piece", "n_tokens"]).append_column("bin_id", bin_id).append_column("start", pa.array(start, pa.int32()))
@@ -83,26 +85,29 @@ def _packed(capacity: int):
     return packed
 
 
-def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
+def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, cluster: str | None = None) -> DataFrame:
     """Where every document goes: doc_id, piece, n_tokens, bin_id and start (its first token's place in the bin).
 
     A document has the tokens of its whole text and an end token; one with more than ``capacity``
     is cut into pieces of that length and a rest. ``docs`` has doc_id, text and source. A null or
     empty text has only its end token. Documents without a source conflict with none over it, and
-    empty texts don't count as copies. Rows that repeat a doc_id are packed as they come.
+    empty texts don't count as copies. ``cluster`` names a bigint column with the duplicate cluster of
+    each document, null for none; without it only equal texts are kept apart. Rows that repeat a doc_id
+    are packed as they come.
     """
     ship_package(docs.sparkSession)
     copy = F.when(F.octet_length("text") > 0, F.xxhash64("text")).alias("copy")
-    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), copy, F.col("text").cast("string"))
+    clusters = (F.col(cluster) if cluster else F.lit(None)).cast("bigint").alias("cluster")
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), copy, clusters, F.col("text").cast("string"))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)
                 n = pa.array([len(t) // 4 + 1 for t in word_encoder(tokenizer).encode(part.column("text"))], pa.int64())
-                yield pa.RecordBatch.from_arrays([*part.columns[:3], n], names=["doc_id", "source", "copy", "n_tokens"])
+                yield pa.RecordBatch.from_arrays([*part.columns[:4], n], names=["doc_id", "source", "copy", "cluster", "n_tokens"])
 
-    sizes = stored(docs.mapInArrow(measured, "doc_id bigint, source string, copy bigint, n_tokens bigint"), "lengths")
+    sizes = stored(docs.mapInArrow(measured, "doc_id bigint, source string, copy bigint, cluster bigint, n_tokens bigint"), "lengths")
     pieces = sizes.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(n_tokens - 1) div {capacity}"))))
     pieces = pieces.withColumn("n_tokens", F.least(F.lit(capacity), F.col("n_tokens") - F.col("piece") * capacity).cast("int"))
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
@@ -110,6 +115,14 @@ def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY)
     return pieces.groupBy("group").applyInArrow(_packed(capacity), "doc_id bigint, piece bigint, n_tokens int, bin_id bigint, start int")
 
 
+def with_clusters(docs: DataFrame) -> DataFrame:
+    """doc_id, text and source of ``docs`` with the near-duplicate group of each row as ``cluster``."""
+    # Rows are told apart by a number of their own, as ids may be missing or repeated; written once, it stays the same.
+    rows = stored(docs.select("doc_id", "text", "source", F.monotonically_increasing_id().alias("row")), "numbered")
+    groups = duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"))
+    return rows.join(groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("cluster")), "row").drop("row")
+
+
 def document_packing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Where every document goes when the whole corpus is packed into sequences."""
-    return packed_documents(read_table(spark, source_dir, "documents"), default_tokenizer())
+    """Where every document goes when the whole corpus is packed into sequences, near duplicates apart."""
+    return packed_documents(with_clusters(read_table(spark, source_dir, "documents")), default_tokenizer(), cluster="cluster")

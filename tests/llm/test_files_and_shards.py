@@ -90,6 +90,15 @@ def test_packing_keeps_bins_free_of_conflicts(spark):
     assert max(Counter((r.bin_id, text[r.doc_id]) for r in rows if text[r.doc_id]).values()) == 1
 
 
+def test_packing_keeps_near_copies_apart(spark):
+    base = [f"word{k}" for k in range(60)]
+    near = [(i, " ".join([*base[:i], "changed", *base[i + 1 :]]), f"s{i}") for i in range(12)]
+    docs = spark.createDataFrame([*near, *((i, f"text {i} alone", f"s{i}") for i in range(20, 40)), (None, None, None)], "doc_id bigint, text string, source string")
+    rows = packing.packed_documents(packing.with_clusters(docs), token_files.default_tokenizer(), cluster="cluster").collect()
+    assert len(rows) == 33 and len({r.bin_id for r in rows}) == 12
+    assert len({r.bin_id for r in rows if r.doc_id is not None and r.doc_id < 12}) == 12
+
+
 def test_shards_are_exact_and_gapless(spark, monkeypatch):
     monkeypatch.setattr(sharding, "PARTITION_ROWS", 10)
     rows = spark.range(203).selectExpr("id AS doc_id", "'x' AS shard").unionByName(spark.createDataFrame([(None, "x"), (1, "x")], "doc_id bigint, shard string"))
