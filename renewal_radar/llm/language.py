@@ -125,7 +125,7 @@ def train(texts: DataFrame, per_language: int = TRAINING_TEXTS, k: int = CENTROI
     """Fit on the columns text and lang; rows in which either is null don't count.
 
     Document frequencies cover every row. The centroids of a language come from about
-    ``per_language`` of its texts, picked by a hash of the text. Without any row the
+    ``per_language`` of its different texts, picked by a hash of the text. Without any row the
     model knows no language.
     """
     ship_package(texts.sparkSession)
@@ -133,8 +133,10 @@ def train(texts: DataFrame, per_language: int = TRAINING_TEXTS, k: int = CENTROI
     sums = texts.select("text").mapInArrow(_document_frequencies, "bucket bigint, texts bigint").groupBy("bucket").sum("texts")
     found = np.array([n for _, n in sorted(tuple(r) for r in sums.collect())] or [0] * (BUCKETS + 1))
     idf = np.log((1 + found[0]) / (1 + found[1:])) + 1
-    sizes = texts.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    different = texts.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    sizes = different.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
     picked = texts.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.col("share") * 1_000_003)
+    picked = picked.select("lang", "text").distinct()
 
     def centroids(group: pa.Table) -> pa.Table:
         text = group.column("text").combine_chunks()
@@ -145,7 +147,7 @@ def train(texts: DataFrame, per_language: int = TRAINING_TEXTS, k: int = CENTROI
         least = least_cosines(vectors, found) if len(found) else []
         return pa.table({"lang": lang, "centroid": pa.array(found.tolist(), pa.list_(pa.float32())), "least": pa.array(least, pa.float64())})
 
-    rows = picked.select("lang", "text").groupBy("lang").applyInArrow(centroids, "lang string, centroid array<float>, least double").collect()
+    rows = picked.groupBy("lang").applyInArrow(centroids, "lang string, centroid array<float>, least double").collect()
     rows = sorted(rows)
     centers = np.array([r["centroid"] for r in rows], dtype=np.float32).reshape(-1, BUCKETS)
     return LanguageModel(idf, centers, [r["lang"] for r in rows], np.array([r["least"] for r in rows], dtype=np.float64))

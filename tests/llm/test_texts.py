@@ -179,3 +179,8 @@ def test_other_languages_and_random_letters_are_rejected(spark, sf001):
     assert language.documents_in_known_languages(spark.createDataFrame(list(enumerate(other)), DOCS), model).collect() == []
     clean = docs.where(language.held_out() & (F.length("text") >= 100))
     assert language.documents_in_known_languages(clean, model).count() >= 0.99 * clean.count()
+
+
+def test_a_language_of_many_copies_has_a_centroid(spark):
+    copies = spark.range(200_000).selectExpr("concat('der hund und die katze ', id % 2) AS text", "'de' AS lang")
+    assert set(language.train(copies).languages) == {"de"}
