@@ -45,7 +45,7 @@ def split_hot_join(
         many = many.where(F.col(key).isNotNull())
     hot = F.broadcast(hot_keys(counts if counts is not None else key_counts(many, key), key, slice_share))
     slices = F.when(F.col(key).isNull(), int(1 / slice_share)).otherwise(F.coalesce("_slices", F.lit(1)))
-    row = F.xxhash64(*many.columns)
+    row = F.xxhash64(F.spark_partition_id(), *many.columns)  # so that equal rows are spread as well
     dealt = many.join(hot, key, "left").withColumn("_slice", F.pmod(row, slices).cast("int")).drop("_slices")
     repeated = one.join(hot, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)))
     return dealt.join(repeated.drop("_slices"), [key, "_slice"], how).drop("_slice")
