@@ -1,9 +1,10 @@
 """Verdicts on URLs: a list of host and path rules, and association rules mined from it.
 
 The list decides the URLs that it covers. These URLs are the labelled examples for the
-others: FP-growth finds combinations of URL tokens (words of the host name and of the path) that occur often and nearly always with the same verdict. An inverted index leads
-from a token to the mined rules that need it, and the surest rule whose tokens a URL has
-gives the verdict.
+others: FP-growth finds combinations of URL tokens (words of the host name and of the path)
+that occur often and nearly always with the same verdict. An inverted index leads from a
+token to the mined rules that need it, and the surest rule whose tokens a URL has gives
+the verdict.
 """
 
 from __future__ import annotations
