@@ -31,9 +31,9 @@ from renewal_radar.llm.tables import read_table, stored
 from renewal_radar.llm.workers import ship_package
 
 #: Characters of text in a chunk, and characters of a long text that are worked on at once.
-CHUNK = 12 << 20
+CHUNK = 3 << 20
 #: Parts that a worker remembers; then it forgets those not met again since as many were new.
-MOST_PARTS = 400_000
+MOST_PARTS = 150_000
 
 # A text may be cut before a space that follows a letter, digit or ASCII mark.
 CUT = re.compile(r"(?<=[\w!-~])(?= )")
@@ -188,7 +188,7 @@ class Chunk:
         pairs, links = np.unique(np.frombuffer(b"".join(f[4] for f in found), dtype=np.int64), return_inverse=True)
         counts = np.zeros(len(pairs), dtype=np.int64)
         np.add.at(counts, links, np.repeat(weights, numbers[:, 3]))
-        head = dict.fromkeys(columns) | {"links": links.astype(np.uint32).tobytes(), "link_ends": np.cumsum(numbers[:, 3]).tobytes(), "pairs": pairs, "counts": counts}
+        head = dict.fromkeys(columns) | {"links": links.astype(np.uint16 if len(pairs) <= 1 << 16 else np.uint32).tobytes(), "link_ends": np.cumsum(numbers[:, 3]).tobytes(), "pairs": pairs, "counts": counts}
         for name, column in columns.items():
             column.insert(0, head[name])
         columns["chunk"] = [uuid.uuid4().hex] * len(columns["parts"])
@@ -226,7 +226,7 @@ def _measured(rows: pa.Table, pairs: pa.Table) -> pa.Table:
     head, texts = rows.filter(rows["text_id"].is_null()), rows.filter(rows["text_id"].is_valid())
     values = np.zeros((pairs.num_rows, 2), dtype=np.int64)
     values[pairs["place"].to_numpy()] = np.stack([pairs["best"].to_numpy(), pairs["total"].to_numpy()], axis=1)
-    links = np.frombuffer(head["links"][0].as_py(), dtype=np.uint32)
+    links = np.frombuffer(head["links"][0].as_py(), dtype=np.uint16 if len(values) <= 1 << 16 else np.uint32)
     ends = np.r_[0, np.frombuffer(head["link_ends"][0].as_py(), dtype=np.int64)]
     of_parts = np.diff(np.r_[np.zeros((1, 2), np.int64), np.cumsum(values[links], axis=0)][ends], axis=0)
     sums = np.array([of_parts[np.frombuffer(p.as_buffer(), dtype=np.uint32)].sum(axis=0) for p in texts["parts"]]).reshape(-1, 2)
