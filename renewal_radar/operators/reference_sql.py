@@ -533,3 +533,37 @@ SOURCE_AUDIT = """WITH facts AS (
   UNION ALL SELECT 'study_sessions', 'no_duration', (SELECT count(*) FROM study_sessions WHERE duration IS NULL OR duration <= 0))
 SELECT "table", "check", failed_rows, CASE "table" WHEN 'schools' THEN (SELECT count(*) FROM schools) WHEN 'users' THEN (SELECT count(*) FROM users)
   WHEN 'logins' THEN (SELECT count(*) FROM logins) ELSE (SELECT count(*) FROM study_sessions) END AS total_rows FROM facts"""
+
+# --- several clocks and selections at once ------------------------------------------------
+
+SELECTION_CUBE = with_pipeline(
+    """SELECT contract_status, degree, school_type, engagement_tier, churn_risk, acquisition_year, count(*)::BIGINT AS schools,
+  count(*) FILTER (WHERE is_ghost_school)::BIGINT AS ghost_schools,
+  count(*) FILTER (WHERE days_to_expire BETWEEN 0 AND 30)::BIGINT AS expiring_30_days,
+  count(*) FILTER (WHERE days_to_expire BETWEEN 0 AND 60)::BIGINT AS expiring_60_days,
+  count(*) FILTER (WHERE days_to_expire BETWEEN 0 AND 90)::BIGINT AS expiring_90_days,
+  sum(users_ever_login)::BIGINT AS users_ever_login, sum(coalesce(total_real_users, 0))::BIGINT AS total_real_users
+FROM mart GROUP BY contract_status, degree, school_type, engagement_tier, churn_risk, acquisition_year"""
+)
+
+_DAY_BEFORE = "TIMESTAMPTZ '2024-01-30 12:00:00+00'"
+
+
+def _known_then(table: str, column: str) -> str:
+    return f"(SELECT * FROM {table} WHERE NOT coalesce({column} > {_DAY_BEFORE} AND {column} <= {AS_OF}, false))"
+
+
+_ALERTS_BEFORE = (
+    with_pipeline("SELECT school_id, alert_type, severity FROM alerts")
+    .replace(AS_OF, _DAY_BEFORE)
+    .replace("FROM logins l", f"FROM {_known_then('logins', 'last_active')} l")
+    .replace("FROM study_sessions s", f"FROM {_known_then('study_sessions', 'created_at')} s")
+)
+ALERT_CHANGES = f"""
+SELECT school_id, alert_type, coalesce(n.severity, b.severity) AS severity,
+  CASE WHEN b.severity IS NULL THEN 'new' WHEN n.severity IS NULL THEN 'resolved' ELSE 'continuing' END AS change,
+  m.school_name, m.days_to_expire
+FROM ({with_pipeline("SELECT school_id, alert_type, severity FROM alerts")}) n
+FULL JOIN ({_ALERTS_BEFORE}) b USING (school_id, alert_type)
+JOIN ({with_pipeline("SELECT school_id, school_name, days_to_expire FROM mart")}) m USING (school_id)
+"""

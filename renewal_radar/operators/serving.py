@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from renewal_radar.functions import classifiers as C
-from renewal_radar.functions.expressions import combine_rows, count_where, round_half_even, sum_or_zero
+from renewal_radar.functions.expressions import count_where, round_half_even, sum_or_zero
 from renewal_radar.functions.ordering import numbered
 from renewal_radar.functions.text import prefix_chars
 from renewal_radar.operators.alerts import ALERT_TYPES, alert_order
@@ -299,12 +299,3 @@ def alert_labels(alerts_df: DataFrame) -> DataFrame:
         F.coalesce(F.col("total_real_users"), F.lit(0)).cast("long").alias("users"),
         expiry.alias("expiry_text"),
     )
-
-
-def panel_counts(mart: DataFrame, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
-    """The KPI row and the churn counts of one selection side by side (one row)."""
-    kpis = portfolio_kpis(mart, selection)
-    churn = filtered_churn_counts(mart, selection).agg(
-        *[F.max(F.when(F.col("churn_risk") == r, F.col("schools"))).alias(f"churn_{r.lower()}") for r in CHURN_RISKS]
-    )
-    return combine_rows(kpis, churn)

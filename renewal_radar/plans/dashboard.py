@@ -1,68 +1,62 @@
-"""The serving job: load the published outputs once and answer every dashboard panel.
+"""The serving job: answer every dashboard panel from the published mart and alerts.
 
-The stored mart and alerts are read once and persisted (memory, spilling
-to disk) for the session; each panel is then a small query over them. The
-sidebar totals and the alert counts come from the digest, which the
-selection does not filter.
+The mart is read once, for the cube of counts that all panels of schools and users add up.
+Only the longest lists (top schools, search, alerts) read the published tables again.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from renewal_radar import schemas
-from renewal_radar.operators import serving
+from renewal_radar.operators import cube, digest, serving
 from renewal_radar.settings import DEFAULT_SETTINGS, Settings
 from renewal_radar.sources import publish
 from renewal_radar.sources.store import VersionedStore
 
+CUBE = "selection_cube"
 
-def panels(
-    mart_df: DataFrame,
-    alerts_df: DataFrame,
-    digest_df: DataFrame,
-    selection: serving.Selection = serving.DEFAULT_SELECTION,
-    search_text: str = "",
-    settings: Settings = DEFAULT_SETTINGS,
-) -> dict[str, DataFrame]:
-    """Every panel of the dashboard for one selection and search text."""
-    return {
-        "sidebar_totals": digest_df.select("summary.total_schools", "summary.total_real_users"),
-        "portfolio_kpis": serving.portfolio_kpis(mart_df, selection),
-        "status_share": serving.status_share(mart_df, selection),
-        "type_by_status": serving.type_by_status(mart_df, selection),
-        "degree_by_status": serving.degree_by_status(mart_df, selection),
-        "filtered_tier_counts": serving.filtered_tier_counts(mart_df, selection),
-        "filtered_churn_counts": serving.filtered_churn_counts(mart_df, selection),
-        "top_study_hours": serving.top_study_hours(mart_df, selection, settings),
-        "alert_counts": digest_df.select("alerts_count.*"),
-        "alert_page": serving.alert_page(alerts_df, page_size=settings.alert_page_size),
-        "renewal_pipeline": digest_df.select("renewal_pipeline.*"),
-        "acquisition_cohorts": serving.acquisition_cohorts(mart_df, selection, settings.cohort_from_year),
-        "churn_rate_by_type": serving.churn_rate_by_type(mart_df, selection),
-        "acquisition_by_type": serving.acquisition_by_type(mart_df, selection, settings.cohort_from_year),
-        "school_search": serving.school_search(mart_df, search_text, selection),
-        "facet_values": serving.facet_values(mart_df, alerts_df),
-    }
 
+def publish_cube(out: VersionedStore) -> DataFrame:
+    """Store the cube of the published mart beside it, and read it back."""
+    written = out.write(CUBE, cube.selection_cube(out.read(publish.MART_PARQUET, schemas.MART)).coalesce(1), count=False)
+    return out.read(CUBE, path=written.path)
 
-def dashboard_session(
+
+def panel_figures(
     spark: SparkSession,
     out_root: str,
     selection: serving.Selection = serving.DEFAULT_SELECTION,
+    severities: tuple[str, ...] = serving.DEFAULT_SEVERITIES,
+    alert_types: tuple[str, ...] | None = None,
     search_text: str = "",
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Answer all panels once; return one row per panel with its row count."""
+    """The figures of every panel for one selection, alert filter and search text.
+
+    One row for each figure: panel, item, series (empty where a panel has one key) and value. The
+    selection doesn't touch the digest's counts, the renewal horizons or the alerts.
+    """
     out = VersionedStore(spark, out_root)
-    mart_df = out.read(publish.MART_PARQUET, schemas.MART).persist(StorageLevel.MEMORY_AND_DISK)
-    alerts_df = out.read(publish.ALERTS_PARQUET, schemas.ALERTS).persist(StorageLevel.MEMORY_AND_DISK)
-    digest_df = publish.read_digest(out)
-    try:
-        answered = panels(mart_df, alerts_df, digest_df, selection, search_text, settings)
-        counts = [(name, i + 1, panel.count()) for i, (name, panel) in enumerate(answered.items())]
-    finally:
-        mart_df.unpersist()
-        alerts_df.unpersist()
-    return spark.createDataFrame(counts, "panel string, position int, rows bigint")
+    mart, alerts = out.read(publish.MART_PARQUET, schemas.MART), out.read(publish.ALERTS_PARQUET, schemas.ALERTS)
+
+    def figures(panel: str, rows: DataFrame, item: str, series: str, value: str) -> DataFrame:
+        texts = [F.expr(e).cast("string").alias(n) for e, n in ((item, "item"), (series, "series"))]
+        return rows.select(F.lit(panel).alias("panel"), *texts, F.col(value).cast("double").alias("value"))
+
+    def number_of(panel: str, rows: DataFrame) -> DataFrame:
+        return figures(panel, rows.agg(F.count(F.lit(1)).alias("n")), "'rows'", "''", "n")
+
+    # The cube counts what the default horizons need; other settings don't change it.
+    parts = [
+        cube.figures(publish_cube(out), selection, settings),
+        figures("alert_severity_counts", digest.alert_severity_counts(alerts), "severity", "''", "alerts"),
+        figures("top_study_hours", serving.top_study_hours(mart, selection, settings), "rank", "school_id", "study_hours"),
+        number_of("dedupe_alerts", serving.dedupe_alerts(alerts, severities, alert_types)),
+        number_of("school_search", serving.school_search(mart, search_text, selection)),
+    ]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result

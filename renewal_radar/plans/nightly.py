@@ -31,6 +31,7 @@ from renewal_radar.operators import cleaning, digest, mart, notifications, rollu
 from renewal_radar.session import use_utc
 from renewal_radar.settings import DEFAULT_SETTINGS, Settings
 from renewal_radar.sources import publish
+from renewal_radar.sources.database import Database, DatabaseExtract, activity_by_school
 from renewal_radar.sources.store import VersionedStore, append_rows
 from renewal_radar.sources.tables import Sources
 
@@ -78,7 +79,7 @@ def run_time_text(instant: datetime | None = None) -> str:
 
 def lake_extract(
     spark: SparkSession,
-    sources: Sources,
+    sources: Sources | None,
     lake_root: str,
     run_time: str | None = None,
     builders: dict[str, Callable[[], DataFrame]] | None = None,
@@ -86,6 +87,7 @@ def lake_extract(
 ) -> DataFrame:
     """Build and snapshot the four lake tables; return this run's audit rows.
 
+    The tables are built from ``sources``, or as ``builders`` say.
     One table failing (read, build or write) gives an ``error`` audit row
     with ``rows = 0`` and leaves that table's previous snapshot in place;
     the other tables still load. Each audit row joins the run history as soon
@@ -110,6 +112,17 @@ def lake_extract(
     return spark.createDataFrame(audit, schemas.RUN_HISTORY)
 
 
+def database_extract(spark: SparkSession, database: Database, lake_root: str, run_time: str | None = None) -> DataFrame:
+    """The extract from a database that does the rollups itself; returns accounts and activity per school.
+
+    The lake tables, the run history and the handling of a failing table are those of
+    ``lake_extract``, but no login or study session leaves the database.
+    """
+    lake_extract(spark, None, lake_root, run_time, DatabaseExtract(spark, database).builders())
+    lake = read_lake(spark, lake_root)
+    return activity_by_school(lake.user_counts, lake.login_rollup, lake.study_rollup)
+
+
 def read_run_history(spark: SparkSession, lake_root: str) -> DataFrame:
     return spark.read.schema(schemas.RUN_HISTORY).parquet(f"{lake_root}/{RUN_HISTORY}")
 

@@ -21,7 +21,7 @@ from renewal_radar import schemas
 
 from renewal_radar.functions.ordering import global_position
 from renewal_radar.operators import alerts as A
-from renewal_radar.operators import cleaning, digest, insights, mart, notifications, rollups, serving
+from renewal_radar.operators import cleaning, cube, digest, history, insights, mart, notifications, rollups, serving
 from renewal_radar.schemas import SCHOOL_COLUMNS
 from renewal_radar.session import use_utc
 from renewal_radar.settings import DEFAULT_SETTINGS, Settings
@@ -521,11 +521,45 @@ def published_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dashboard_session(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish a run, then answer every dashboard panel for the default selection."""
-    folders = nightly.Folders.under(run_folder(spark, "dashboard_session"))
+    """Publish a run, then answer every dashboard panel for active B2B schools and a search text."""
+    selection = serving.Selection(statuses=("aktif",), types=("B2B",))
+    return dashboard.panel_figures(spark, _published(spark, source_dir), selection, search_text="negeri")
+
+
+def panel_figures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish a run, then give the figures of every dashboard panel for the default selection."""
+    return dashboard.panel_figures(spark, _published(spark, source_dir))
+
+
+def _published(spark: SparkSession, source_dir: str) -> str:
+    """The output folder of a run over the source tables."""
+    folders = nightly.Folders.under(run_folder(spark, "dashboard"))
     nightly.lake_extract(spark, _sources(spark, source_dir), folders.lake)
     nightly.transform_publish(spark, folders.lake, folders.out)
-    return dashboard.dashboard_session(spark, folders.out)
+    return folders.out
+
+
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """A result stored as a table of its own, read back."""
+    store = VersionedStore(spark, f"{run_folder(spark, name)}/out")
+    return store.read(name, path=store.write(name, df, count=False).path)
+
+
+def selection_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored cube that answers every dashboard selection by adding up rows."""
+    return _stored(spark, "selection_cube", cube.selection_cube(_mart(spark, source_dir)))
+
+
+def portfolio_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schools by contract status and engagement at the start of each month since 2021, stored."""
+    s = _sources(spark, source_dir)
+    return _stored(spark, "portfolio_history", history.portfolio_history(s.schools, s.users, s.logins, s.study_sessions))
+
+
+def alert_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerts that are new, continuing or resolved since the night before."""
+    s = _sources(spark, source_dir)
+    return history.alert_changes(s.schools, s.users, s.logins, s.study_sessions)
 
 
 # --- single rules and scores, one query each -------------------------------------

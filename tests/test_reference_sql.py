@@ -18,6 +18,8 @@ PAIRS = {
     "logins_by_school": R.LOGINS_BY_SCHOOL,
     "sessions_by_school": R.SESSIONS_BY_SCHOOL,
     "user_counts": R.USER_COUNTS,
+    "selection_cube": R.SELECTION_CUBE,
+    "alert_changes": R.ALERT_CHANGES,
     "login_rollup": R.LOGIN_ROLLUP,
     "study_rollup": R.STUDY_ROLLUP,
     "drop_soft_deleted": R.DROP_SOFT_DELETED,
