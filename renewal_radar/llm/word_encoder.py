@@ -8,17 +8,31 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from array import array
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 
-from renewal_radar.llm.text_arrays import text_slices
+from renewal_radar.llm.shingles import LOWER
+from renewal_radar.llm.text_arrays import TextSlice, text_slices, word_hashes, word_spans
 
 #: Words whose ids a worker remembers; beyond that, those not met again for as many new words are forgotten.
 MOST_WORDS = 300_000
 
+#: Bytes of text that are worked on at once.
+SLICE = 2 << 20
+#: How special tokens begin.
+SPECIAL = b"<|"
+
+# Words are runs of anything but spaces and line feeds.
+WORD_BYTE = np.ones(256, dtype=bool)
+WORD_BYTE[[0x20, 0x0A]] = False
+
 # ASCII marks that a word can end with. An apostrophe may belong to the letters after it, so it isn't one.
 END_MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum() and c != ord("'"))
+PLAIN = re.compile(b"([a-z]+)([" + re.escape(END_MARKS) + b"]*)").fullmatch
 
 
 @functools.cache
@@ -52,11 +66,35 @@ class WordEncoder:
         split = tokenizer.model.tokenize
         return [array("I", [t.id for t in split(prepared.get(w, w))]).tobytes() for w in words]
 
+    def _ends(self, marks: bytes) -> bytes:
+        """The ids of marks at the end of a word."""
+        if marks not in self.words:
+            self.words[marks] = self._whole([marks.decode()])[0]
+        return self.words[marks]
+
     def _learn(self, new: set[bytes]) -> None:
         """Put the ids of new words into ``words``."""
+        words, older, split = self.words, self.older, self.tokenizer.model.tokenize
+        rest = set()
+        for word in new:
+            ids = older.get(word)
+            if ids is None and (parts := PLAIN(word)):
+                stem, marks = parts.groups()
+                ids = words.get(stem) or older.get(stem)
+                if ids is None:
+                    ids = words[stem] = array("I", [t.id for t in split(stem.decode())]).tobytes()
+                if marks:
+                    ids += self._ends(marks)
+            if ids is None:
+                rest.add(word)
+            else:
+                words[word] = ids
+        if rest:
+            self._learn_others({w for w in rest if w not in words})
+
+    def _learn_others(self, new: set[bytes]) -> None:
+        """The same for words with letters outside a-z, digits, or marks before letters."""
         words, older = self.words, self.older
-        words.update((w, older[w]) for w in new if w in older)
-        new = {w for w in new if w not in words}
         stems, ends = {}, {}
         for word in new:
             stem = word.rstrip(END_MARKS)
@@ -71,18 +109,65 @@ class WordEncoder:
         words.update(zip(other, self._whole([simple[w] for w in other]) if other else ()))
         words.update((w, words[stem] + words[ends[w]]) for w, stem in stems.items())
 
+    def _slices(self, column: pa.Array) -> Iterator[TextSlice]:
+        """The texts in slices; a long text comes in several slices with the same ``first``, cut at spaces."""
+        for texts in text_slices(column, SLICE):
+            if len(texts.data) <= 2 * SLICE or len(texts) > 1 or SPECIAL in texts.data.tobytes():
+                yield texts
+                continue
+            cuts = [0]
+            while cuts[-1] < len(texts.data):
+                gaps = np.flatnonzero(~WORD_BYTE[texts.data[cuts[-1] + SLICE : cuts[-1] + 2 * SLICE]])
+                cuts.append(cuts[-1] + SLICE + int(gaps[0]) if len(gaps) else len(texts.data))
+            for low, high in zip(cuts, cuts[1:]):
+                yield TextSlice(texts.first, texts.data[low:high], np.array([0, high - low]))
+
+    def _numbered(self, texts: TextSlice) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """The ids of each different word of a slice, the number of the word at each place, and where each text begins."""
+        data = LOWER[texts.data]
+        starts, ends, first = word_spans(texts, WORD_BYTE)
+        _, place, number = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        raw = data.tobytes()
+        different = [raw[a:b] for a, b in zip(starts[place].tolist(), ends[place].tolist())]
+        if len(self.words) > MOST_WORDS:
+            self.older, self.words = self.words, {}
+        self._learn({w for w in different if w not in self.words})
+        return list(map(self.words.__getitem__, different)), number, first
+
+    def _special(self, texts: TextSlice) -> Iterator[tuple[int, bytes]]:
+        """Texts that may hold a special token, which is found in the text as it is, with their ids."""
+        data = texts.data.tobytes()
+        if SPECIAL in data:
+            for k, (low, high) in enumerate(zip(texts.bounds[:-1].tolist(), texts.bounds[1:].tolist())):
+                if SPECIAL in data[low:high]:
+                    yield k, self._whole([data[low:high].decode()])[0]
+
+    def lengths(self, column: pa.Array) -> np.ndarray:
+        """The number of ids of each text; null has none."""
+        found = np.zeros(len(column), dtype=np.int64)
+        for texts in self._slices(column):
+            ids, number, first = self._numbered(texts)
+            sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+            counts = np.diff(np.r_[0, np.cumsum(sizes[number])][first])
+            for k, whole in self._special(texts):
+                counts[k] = len(whole) // 4
+            found[texts.first : texts.first + len(texts)] += counts
+        return found
+
     def encode(self, column: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null is empty."""
-        found = []
-        for texts in text_slices(column):
-            data = texts.data.tobytes()
-            whole = [data[a:b] for a, b in zip(texts.bounds[:-1].tolist(), texts.bounds[1:].tolist())]
-            # A special token is found in the text as it is, upper case and all, so such texts go the plain way.
-            split = [t.lower().replace(b"\n", b" ").split(b" ") if b"<|" not in t else None for t in whole]
-            met = set().union(*(s for s in split if s))
-            if len(self.words) > MOST_WORDS:
-                self.older, self.words = self.words, {}
-            self._learn({w for w in met if w not in self.words})
-            ids = self.words.__getitem__
-            found += [b"".join(map(ids, s)) if s is not None else self._whole([t.decode()])[0] for s, t in zip(split, whole)]
+        found = [b""] * len(column)
+        for texts in self._slices(column):
+            ids, number, first = self._numbered(texts)
+            sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+            begins, counts = (np.cumsum(sizes) - sizes)[number], sizes[number]
+            ends = np.cumsum(counts)
+            places = np.arange(counts.sum()) + np.repeat(begins - ends + counts, counts)
+            every = np.frombuffer(b"".join(ids), dtype=np.uint32)[places].tobytes()
+            cuts = (4 * np.r_[0, ends][first]).tolist()
+            encoded = [every[a:b] for a, b in zip(cuts, cuts[1:])]
+            for k, whole in self._special(texts):
+                encoded[k] = whole
+            for k, part in enumerate(encoded, texts.first):
+                found[k] = found[k] + part if found[k] else part
         return found
