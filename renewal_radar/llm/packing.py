@@ -85,44 +85,41 @@ def _packed(capacity: int):
     return packed
 
 
-def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, cluster: str | None = None) -> DataFrame:
+def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, clusters: DataFrame | None = None) -> DataFrame:
     """Where every document goes: doc_id, piece, n_tokens, bin_id and start (its first token's place in the bin).
 
     A document has the tokens of its whole text and an end token; one with more than ``capacity``
     is cut into pieces of that length and a rest. ``docs`` has doc_id, text and source. A null or
     empty text has only its end token. Documents without a source conflict with none over it, and
-    empty texts don't count as copies. ``cluster`` names a bigint column with the duplicate cluster of
-    each document, null for none; without it only equal texts are kept apart. Rows that repeat a doc_id
-    are packed as they come.
+    empty texts don't count as copies. ``clusters`` gives documents (doc_id) their duplicate cluster
+    (cluster, a whole number); without it only equal texts are kept apart. Rows that repeat a doc_id
+    are packed as they come, all in the smallest cluster given for that doc_id.
     """
     ship_package(docs.sparkSession)
     copy = F.when(F.octet_length("text") > 0, F.xxhash64("text")).alias("copy")
-    clusters = (F.col(cluster) if cluster else F.lit(None)).cast("bigint").alias("cluster")
-    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), copy, clusters, F.col("text").cast("string"))
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), copy, F.col("text").cast("string"))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                n = pa.array([len(t) // 4 + 1 for t in word_encoder(tokenizer).encode(part.column("text"))], pa.int64())
-                yield pa.RecordBatch.from_arrays([*part.columns[:4], n], names=["doc_id", "source", "copy", "cluster", "n_tokens"])
-
-    sizes = stored(docs.mapInArrow(measured, "doc_id bigint, source string, copy bigint, cluster bigint, n_tokens bigint"), "lengths")
+            n = pa.array(word_encoder(tokenizer).lengths(batch.column("text")) + 1)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], n], names=["doc_id", "source", "copy", "n_tokens"])
+
+    sizes = stored(docs.mapInArrow(measured, "doc_id bigint, source string, copy bigint, n_tokens bigint"), "lengths")
+    n_pieces = sizes.agg(F.sum(F.expr(f"(n_tokens - 1) div {capacity} + 1"))).first()[0] or 0
+    groups = max(1, -(-n_pieces // GROUP_PIECES))
+    if clusters is None:
+        sizes = sizes.withColumn("cluster", F.lit(None).cast("bigint"))
+    else:
+        # Only the counts meet the clusters; the texts stay where they are.
+        sizes = sizes.join(clusters.groupBy("doc_id").agg(F.min("cluster").cast("bigint").alias("cluster")), "doc_id", "left")
     pieces = sizes.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(n_tokens - 1) div {capacity}"))))
     pieces = pieces.withColumn("n_tokens", F.least(F.lit(capacity), F.col("n_tokens") - F.col("piece") * capacity).cast("int"))
-    groups = max(1, -(-pieces.count() // GROUP_PIECES))
     pieces = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
     return pieces.groupBy("group").applyInArrow(_packed(capacity), "doc_id bigint, piece bigint, n_tokens int, bin_id bigint, start int")
 
 
-def with_clusters(docs: DataFrame) -> DataFrame:
-    """doc_id, text and source of ``docs`` with the near-duplicate group of each row as ``cluster``."""
-    # Rows are told apart by a number of their own, as ids may be missing or repeated; written once, it stays the same.
-    rows = stored(docs.select("doc_id", "text", "source", F.monotonically_increasing_id().alias("row")), "numbered")
-    groups = duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"))
-    return rows.join(groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("cluster")), "row").drop("row")
-
-
 def document_packing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where every document goes when the whole corpus is packed into sequences, near duplicates apart."""
-    return packed_documents(with_clusters(read_table(spark, source_dir, "documents")), default_tokenizer(), cluster="cluster")
+    docs = read_table(spark, source_dir, "documents")
+    clusters = stored(duplicate_groups(docs).select("doc_id", F.col("component_id").alias("cluster")), "clusters")
+    return packed_documents(docs, default_tokenizer(), clusters=clusters)

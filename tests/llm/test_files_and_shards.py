@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from renewal_radar.llm import near_vectors, packing, sharding, token_blocks, token_files, warc_files, web_archive
+from renewal_radar.llm import near_duplicates, near_vectors, packing, sharding, token_blocks, token_files, warc_files, web_archive
 from renewal_radar.llm.word_encoder import word_encoder
 
 
@@ -94,7 +94,8 @@ def test_packing_keeps_near_copies_apart(spark):
     base = [f"word{k}" for k in range(60)]
     near = [(i, " ".join([*base[:i], "changed", *base[i + 1 :]]), f"s{i}") for i in range(12)]
     docs = spark.createDataFrame([*near, *((i, f"text {i} alone", f"s{i}") for i in range(20, 40)), (None, None, None)], "doc_id bigint, text string, source string")
-    rows = packing.packed_documents(packing.with_clusters(docs), token_files.default_tokenizer(), cluster="cluster").collect()
+    clusters = near_duplicates.duplicate_groups(docs).selectExpr("doc_id", "component_id AS cluster")
+    rows = packing.packed_documents(docs, token_files.default_tokenizer(), clusters=clusters).collect()
     assert len(rows) == 33 and len({r.bin_id for r in rows}) == 12
     assert len({r.bin_id for r in rows if r.doc_id is not None and r.doc_id < 12}) == 12
 
