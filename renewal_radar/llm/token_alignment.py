@@ -20,6 +20,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from renewal_radar.llm.workers import ship_package
 #: Characters of text in a chunk, and characters of a long text that are worked on at once.
 CHUNK = 3 << 20
 #: Parts that a worker remembers; then it forgets those not met again since as many were new.
-MOST_PARTS = 150_000
+MOST_PARTS = 350_000
 
 # A text may be cut before a space that follows a letter, digit or ASCII mark.
 CUT = re.compile(r"(?<=[\w!-~])(?= )")
@@ -76,6 +77,7 @@ class Aligner:
         byte_piece = self.second.is_byte
         self.second_bytes = [bytes([int(p[3:5], 16)]) if byte_piece(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.sizes = [np.array([len(b) for b in table]) for table in (self.first_bytes, self.second_bytes)]
+        self.names = [str(i) for i in range(max(map(len, self.sizes)))]
         self.space = self.second.piece_to_id("▁")
         self.parts: dict[str, tuple | None] = {}
         self.older: dict[str, tuple | None] = {}
@@ -88,12 +90,22 @@ class Aligner:
         second = self.second.encode([p[1:] for p in parts], num_threads=1)
         return [plain[p] for p in parts], [ids if p != " " else [self.space] for p, ids in zip(parts, second)]
 
+    def _whole(self, parts: list[str], first: list[list[int]], second: list[list[int]]) -> list[bool]:
+        """Whether both tokenizers give back each part byte by byte."""
+        one, other = self.first_bytes.__getitem__, self.second_bytes.__getitem__
+        if len(parts) > 1:
+            # Nearly always all do: then all bytes are equal, and each part has its own number of them.
+            sizes = np.array([len(p.encode()) for p in parts])
+            all_ids = [np.array(list(chain.from_iterable(ids)), dtype=np.int64) for ids in (first, second)]
+            sums = [np.r_[0, np.cumsum(table[i])][np.r_[0, np.cumsum(list(map(len, ids)))]] for table, i, ids in zip(self.sizes, all_ids, (first, second))]
+            if all(np.array_equal(np.diff(s), sizes) for s in sums):
+                if b"".join(map(one, all_ids[0].tolist())) == b"".join(map(other, all_ids[1].tolist())) == "".join(parts).encode():
+                    return [True] * len(parts)
+        return [b"".join(map(one, a)) == b"".join(map(other, b)) == part.encode() for part, a, b in zip(parts, first, second)]
+
     def _align(self, parts: list[str]) -> Iterator[tuple | None]:
         both = self._ids(parts)
-        whole = [
-            b"".join(map(self.first_bytes.__getitem__, one)) == b"".join(map(self.second_bytes.__getitem__, other)) == part.encode()
-            for part, one, other in zip(parts, *both)
-        ]
+        whole = self._whole(parts, *both)
         counts = [np.array([len(x) if ok else 0 for x, ok in zip(ids, whole)]) for ids in both]
         first, second = (np.array([i for x, ok in zip(ids, whole) if ok for i in x], dtype=np.int64) for ids in both)
         # Every part ends with a token of either kind, so the parts can stand one after another.
@@ -108,11 +120,13 @@ class Aligner:
         links = np.repeat(first, n_links) << 32 | second[np.repeat(low, n_links) + at]
         link_ends = np.r_[0, np.cumsum(n_links)][np.r_[0, np.cumsum(counts[0])]]
         group_ends = np.searchsorted(last[0], np.cumsum(counts[0]), side="right")
-        a, b, (a_last, b_last) = first.tolist(), second.tolist(), (x.tolist() for x in last)
+        a, b = (list(map(self.names.__getitem__, ids.tolist())) for ids in (first, second))
+        a_last, b_last = (x.tolist() for x in last)
         a_from = b_from = 0
         texts = []
         for a_to, b_to in zip(a_last, b_last):
-            texts.append(",".join(map(str, a[a_from:a_to])) + "|" + ",".join(map(str, b[b_from:b_to])))
+            one = a[a_from] if a_to - a_from == 1 else ",".join(a[a_from:a_to])
+            texts.append(one + "|" + (b[b_from] if b_to - b_from == 1 else ",".join(b[b_from:b_to])))
             a_from, b_from = a_to, b_to
         group = 0
         for k, (ok, n_a, n_b, groups) in enumerate(zip(whole, *(c.tolist() for c in counts), group_ends.tolist())):
