@@ -12,16 +12,17 @@ write it under a fresh folder of the session's shared work folder
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewal_radar import schemas
 
+from renewal_radar.functions.expressions import ts_literal
 from renewal_radar.functions.ordering import global_position
 from renewal_radar.operators import alerts as A
-from renewal_radar.operators import cleaning, cube, digest, history, insights, mart, notifications, rollups, serving
+from renewal_radar.operators import cleaning, cube, digest, history, insights, mart, notifications, reach, rollups, serving
 from renewal_radar.schemas import SCHOOL_COLUMNS
 from renewal_radar.session import use_utc
 from renewal_radar.settings import DEFAULT_SETTINGS, Settings
@@ -556,6 +557,15 @@ def portfolio_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored(spark, "portfolio_history", history.portfolio_history(s.schools, s.users, s.logins, s.study_sessions))
 
 
+def monthly_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users reached per school and month, from the stored summaries of all earlier logins and of the last day's."""
+    s, root = _sources(spark, source_dir), f"{run_folder(spark, 'monthly_reach')}/summaries"
+    last_day = F.col("last_active") > ts_literal(DEFAULT_SETTINGS.as_of_utc - timedelta(days=1))
+    reach.add_batch(spark, root, "earlier", s.logins.where(~last_day), s.users)
+    reach.add_batch(spark, root, "last-day", s.logins.where(last_day), s.users)
+    return reach.monthly_reach(reach.stored_summaries(spark, root), s.schools)
+
+
 def alert_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alerts that are new, continuing or resolved since the night before."""
     s = _sources(spark, source_dir)
