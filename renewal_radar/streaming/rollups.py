@@ -1,35 +1,24 @@
 """Login and study rollups kept current from a stream of activity files.
 
-Activity rows arrive as Parquet files in a folder, read with Structured
-Streaming and joined to the (fixed) users table. One streaming query
-keeps two kinds of state in Spark's state store:
-
-* a de-duplication on ``(school_id, user_id)``, which lets through only a
-  user's first row for a school, so summing those gives the exact
-  number of distinct users;
-* a per-school aggregation over the union of those first rows and all
-  rows, for the distinct count and the latest/earliest instants
-  (logins) or the duration sums (study).
-
-No watermark is set, so late rows always count; state holds one entry
-per school and user seen, which is what an exact distinct count needs.
-Each state update touches only the keys in the batch. A RocksDB state
-store (``spark.sql.streaming.stateStore.providerClass``) is the right
-choice when that state is large.
-
-Output (update mode): each batch writes only the schools whose rollup
-changed, tagged with the batch id, under ``batch=<id>/attempt=<uuid>``
-(committed by Spark's ``_SUCCESS`` marker). The current rollup is, per
-school, the row of the latest committed batch that touched it
-(``max_by`` over the batch id), so a batch costs in proportion to what
-it changed, not to the number of schools. ``compact_rollup`` folds the
-deltas up to a batch into one snapshot; later reads start from the newest
-snapshot and merge only the deltas after it.
-
-Exactly once: the checkpoint records the files of every batch and the
-state after it. A batch replayed after a stop recomputes the same rows
-from the same state and writes an identical copy; readers use one
-committed copy per batch, so no batch is lost or counted twice.
+Activity rows arrive as Parquet files in a folder, read with Structured Streaming. One query
+keeps a single number for each account in Spark's state store: how many rows of it have ever
+arrived. Both that count and the measures are summed up for each account within every task
+before anything is shuffled, so an account with a large share of the activity costs one row a
+task, and no activity row moves. An account whose rows so far all came with this batch is new,
+which gives exact distinct counts.
+
+No watermark is set, so late rows always count; the state holds one entry per account seen. A
+RocksDB state store (``spark.sql.streaming.stateStore.providerClass``) is the right choice when
+there are many.
+
+Each batch stores what it adds to the schools that it touches: new users, sums, latest and
+earliest instants. Reading adds these changes up, so a batch costs in proportion to what it
+brings, not to the number of schools. ``compact_rollup`` folds the changes up to a batch into
+one snapshot; later reads start from it and add only the changes after it.
+
+Exactly once: the checkpoint records the files of every batch and the state after it. A batch
+that runs again after a stop starts from the state before it, so it stores the same changes as a
+new version of the same table, and readers take one version of each.
 """
 
 from __future__ import annotations
@@ -45,128 +34,79 @@ from pyspark.sql.streaming import StreamingQuery
 
 from renewal_radar import schemas
 from renewal_radar.operators import rollups
+from renewal_radar.sources.store import VersionedStore
 
-COMMIT_MARKER = "_SUCCESS"
+BATCH = "batch-"
+SNAPSHOT = "snapshot-"
 
 
 @dataclass(frozen=True)
-class RollupKind:
-    """How one activity table becomes a per-school rollup."""
+class Measure:
+    """A value of an activity row, and the aggregate that adds up rows, accounts and batches alike."""
 
     name: str
-    source_schema: T.StructType
-    output_schema: T.StructType
-    measures: Callable[[], list[Column]]
-    aggregates: Callable[[], list[Column]]
-    distinct_name: str
-
-
-def _login_measures() -> list[Column]:
-    return [F.col("last_active").alias("_ts")]
-
+    type: str
+    of_row: str
+    add_up: Callable[[str], Column]
 
-def _login_aggregates() -> list[Column]:
-    return [F.max("_ts").alias("school_last_active"), F.min("_ts").alias("school_first_active")]
 
+@dataclass(frozen=True)
+class RollupKind:
+    """How one activity table becomes a per-school rollup."""
 
-def _study_measures() -> list[Column]:
-    return [F.col("duration").alias("_duration"), F.col("created_at").alias("_ts")]
+    name: str
+    source_schema: T.StructType
+    measures: tuple[Measure, ...]
+    #: The rollup's columns beside ``school_id``, over ``users`` and the measures.
+    columns: dict[str, str]
 
+    def added_up(self) -> list[Column]:
+        return [m.add_up(m.name).alias(m.name) for m in self.measures]
 
-def _study_aggregates() -> list[Column]:
-    total, timed = F.sum("_duration"), F.count("_duration")
-    return [
-        total.alias("total_duration_seconds"),
-        F.when(timed > 0, total / timed).alias("avg_duration_seconds"),
-        F.max("_ts").alias("last_study_date"),
-    ]
+    @property
+    def change_schema(self) -> str:
+        return ", ".join(["school_id bigint", "users bigint", *(f"{m.name} {m.type}" for m in self.measures)])
 
 
 LOGINS = RollupKind(
     name="login_rollup",
     source_schema=schemas.LOGINS,
-    output_schema=schemas.LOGIN_ROLLUP,
-    measures=_login_measures,
-    aggregates=_login_aggregates,
-    distinct_name="users_tracked",
+    measures=(Measure("latest", "timestamp", "last_active", F.max), Measure("earliest", "timestamp", "last_active", F.min)),
+    columns={"users_tracked": "users", "school_last_active": "latest", "school_first_active": "earliest"},
 )
 
 STUDY = RollupKind(
     name="study_rollup",
     source_schema=schemas.STUDY_SESSIONS,
-    output_schema=schemas.STUDY_ROLLUP,
-    measures=_study_measures,
-    aggregates=_study_aggregates,
-    distinct_name="users_with_study",
+    measures=(
+        Measure("seconds", "bigint", "duration", F.sum),
+        Measure("timed", "bigint", "if(duration is null, 0, 1)", F.sum),
+        Measure("latest", "timestamp", "created_at", F.max),
+    ),
+    columns={
+        "users_with_study": "users",
+        "total_duration_seconds": "seconds",
+        "avg_duration_seconds": "if(timed > 0, seconds / timed, null)",
+        "last_study_date": "latest",
+    },
 )
 
 
-def streaming_rollup(activity: DataFrame, users: DataFrame, kind: RollupKind) -> DataFrame:
-    """The per-school rollup of a streaming activity DataFrame (stateful, no watermark)."""
-    joined = activity.join(rollups.tracked_users(users), "user_id", "inner")
-    measures = kind.measures()
-    nulls = [F.lit(None).cast(joined.select(m).schema[0].dataType).alias(joined.select(m).columns[0]) for m in measures]
-    firsts = joined.dropDuplicates(["school_id", "user_id"]).select("school_id", F.lit(1).alias("_new_user"), *nulls)
-    every = joined.select("school_id", F.lit(0).alias("_new_user"), *measures)
-    combined = firsts.unionByName(every).groupBy("school_id").agg(
-        F.sum("_new_user").cast("long").alias(kind.distinct_name), *kind.aggregates()
+def arrivals(activity: DataFrame, kind: RollupKind) -> DataFrame:
+    """The rows of a batch, and for each account among them how many rows of it have ever arrived."""
+    rows = activity.select(
+        "user_id", F.lit(1).cast("long").alias("rows_now"), F.lit(None).cast("long").alias("rows_ever"),
+        *(F.expr(m.of_row).cast(m.type).alias(m.name) for m in kind.measures),
     )
-    return combined.select(*kind.output_schema.fieldNames())
-
-
-class BatchVersions:
-    """Committed per-batch outputs under ``<root>/batch=<id>/attempt=<uuid>``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _committed(self, batch_dir) -> str | None:
-        for status in sorted(self._fs.listStatus(batch_dir), key=lambda st: st.getPath().getName()):
-            if status.isDirectory() and self._fs.exists(self._Path(status.getPath(), COMMIT_MARKER)):
-                return status.getPath().toString()
-        return None
-
-    def _batches(self, prefix: str) -> list[tuple[int, object]]:
-        root = self._Path(self.root)
-        if not self._fs.exists(root):
-            return []
-        found = []
-        for status in self._fs.listStatus(root):
-            leaf = status.getPath().getName()
-            if status.isDirectory() and leaf.startswith(prefix):
-                found.append((int(leaf.split("=", 1)[1]), status.getPath()))
-        return sorted(found)
-
-    def committed(self, after: int = -1, upto: int | None = None) -> list[str]:
-        """One committed copy per delta batch with ``after < id <= upto``, in batch order."""
-        found = [
-            self._committed(path)
-            for batch_id, path in self._batches("batch=")
-            if batch_id > after and (upto is None or batch_id <= upto)
-        ]
-        return [p for p in found if p]
-
-    def latest_snapshot(self) -> tuple[int, str] | None:
-        """The newest committed snapshot: (last batch folded in, path)."""
-        for batch_id, path in reversed(self._batches("snapshot=")):
-            committed = self._committed(path)
-            if committed:
-                return batch_id, committed
-        return None
-
-    def write_snapshot(self, upto: int, df: DataFrame) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.root}/snapshot={upto:012d}/attempt={uuid.uuid4().hex}")
-
-    def last_batch(self) -> int | None:
-        ids = [batch_id for batch_id, path in self._batches("batch=") if self._committed(path)]
-        return ids[-1] if ids else None
-
-    def write(self, batch_id: int, df: DataFrame) -> None:
-        tagged = df.withColumn("_batch", F.lit(batch_id).cast("long"))
-        tagged.write.mode("errorifexists").parquet(f"{self.root}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
+    ever = activity.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows_ever"))
+    return rows.unionByName(ever, allowMissingColumns=True)
+
+
+def school_changes(arrived: DataFrame, users: DataFrame, kind: RollupKind) -> DataFrame:
+    """What one batch adds to each school it touches; users who were never seen before count as new."""
+    accounts = arrived.groupBy("user_id").agg(F.sum("rows_now").alias("rows_now"), F.max("rows_ever").alias("rows_ever"), *kind.added_up())
+    new = (F.col("rows_now") == F.col("rows_ever")).cast("long")
+    return accounts.join(rollups.tracked_users(users), "user_id").groupBy("school_id").agg(F.sum(new).alias("users"), *kind.added_up())
 
 
 def start_rollup_stream(
@@ -189,59 +129,52 @@ def start_rollup_stream(
     reader = spark.readStream.schema(kind.source_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rollup = streaming_rollup(reader.parquet(incoming_dir), users, kind)
-    versions = BatchVersions(spark, output_root)
+
+    def store_changes(batch: DataFrame, batch_id: int) -> None:
+        changes = school_changes(batch, users, kind)
+        VersionedStore(spark, output_root).write(f"{BATCH}{batch_id:012d}", changes, count=False)
+
     writer = (
-        rollup.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: versions.write(batch_id, batch))
+        arrivals(reader.parquet(incoming_dir), kind)
+        .writeStream.outputMode("update")
+        .foreachBatch(store_changes)
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.queryName(f"{kind.name}_{uuid.uuid4().hex[:6]}").start()
 
 
-def current_rollup(spark: SparkSession, kind: RollupKind, output_root: str) -> DataFrame:
-    """Per school, the row of the latest committed batch that changed it (empty before the first).
+def _stored(store: VersionedStore, prefix: str) -> dict[int, str]:
+    """The newest version of each batch or snapshot, by batch number."""
+    names = (name for name in store.names() if name.startswith(prefix))
+    return {int(name.removeprefix(prefix)): path for name in names if (path := store.latest(name))}
 
-    Starts from the newest snapshot, if any, and merges the deltas after it.
-    """
-    versions = BatchVersions(spark, output_root)
-    schema = T.StructType(kind.output_schema.fields + [T.StructField("_batch", T.LongType())])
-    snapshot = versions.latest_snapshot()
-    after = snapshot[0] if snapshot else -1
-    paths = versions.committed(after)
-    parts = [spark.read.schema(schema).parquet(*paths)] if paths else []
-    if snapshot:
-        parts.append(spark.read.schema(schema).parquet(snapshot[1]))
-    if not parts:
-        return spark.createDataFrame([], kind.output_schema)
-    changes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    values = [c for c in kind.output_schema.fieldNames() if c != "school_id"]
-    latest = changes.groupBy("school_id").agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_row"))
-    return latest.select("school_id", *[F.col(f"_row.{c}").alias(c) for c in values])
+
+def _changes(spark: SparkSession, kind: RollupKind, output_root: str) -> tuple[DataFrame, int | None, int | None]:
+    """All changes added up by school, the last batch among them, and the last one in the snapshot used."""
+    store = VersionedStore(spark, output_root)
+    snapshots, batches = _stored(store, SNAPSHOT), _stored(store, BATCH)
+    folded = max(snapshots, default=None)
+    paths = [path for number, path in batches.items() if folded is None or number > folded]
+    if folded is not None:
+        paths.append(snapshots[folded])
+    changes = spark.read.schema(kind.change_schema).parquet(*paths) if paths else spark.createDataFrame([], kind.change_schema)
+    return changes.groupBy("school_id").agg(F.sum("users").alias("users"), *kind.added_up()), max(batches, default=None), folded
+
+
+def current_rollup(spark: SparkSession, kind: RollupKind, output_root: str) -> DataFrame:
+    """The rollup over all batches stored so far: the newest snapshot and the changes after it (empty before the first)."""
+    changes, _, _ = _changes(spark, kind, output_root)
+    return changes.select("school_id", *(F.expr(value).alias(name) for name, value in kind.columns.items()))
 
 
 def compact_rollup(spark: SparkSession, kind: RollupKind, output_root: str) -> int | None:
-    """Fold every committed delta into one snapshot; returns the last batch folded in.
+    """Fold all stored changes into one snapshot; returns the last batch folded in.
 
-    Safe to run while the stream runs: deltas committed later have higher
-    batch ids and are merged on top of the snapshot by readers. Nothing is
-    deleted; old deltas are simply no longer read.
+    Safe to run while the stream runs: batches stored later have higher numbers and are
+    added to the snapshot by readers. Nothing is deleted; old changes are simply no longer read.
     """
-    versions = BatchVersions(spark, output_root)
-    upto = versions.last_batch()
-    if upto is None:
-        return None
-    snapshot = versions.latest_snapshot()
-    if snapshot and snapshot[0] >= upto:
-        return snapshot[0]
-    schema = T.StructType(kind.output_schema.fields + [T.StructField("_batch", T.LongType())])
-    paths = versions.committed(snapshot[0] if snapshot else -1, upto)
-    frames = [spark.read.schema(schema).parquet(*paths)]
-    if snapshot:
-        frames.append(spark.read.schema(schema).parquet(snapshot[1]))
-    changes = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
-    values = [c for c in kind.output_schema.fieldNames() if c != "school_id"]
-    merged = changes.groupBy("school_id").agg(F.max_by(F.struct(*values, "_batch"), F.col("_batch")).alias("_row"))
-    versions.write_snapshot(upto, merged.select("school_id", *[F.col(f"_row.{c}").alias(c) for c in values + ["_batch"]]))
-    return upto
+    changes, last, folded = _changes(spark, kind, output_root)
+    if last is not None and last != folded:
+        VersionedStore(spark, output_root).write(f"{SNAPSHOT}{last:012d}", changes, count=False)
+    return last

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 from renewal_radar.operators import rollups
+from renewal_radar.sources.store import VersionedStore
 from renewal_radar.streaming import rollups as S
 from tables import hours, logins, sessions, users
 
@@ -67,3 +70,35 @@ def test_compaction_keeps_the_rollup(spark, scratch):
     assert S.compact_rollup(spark, S.LOGINS, out) == 2
     streamed = S.current_rollup(spark, S.LOGINS, out)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_batch_that_ran_twice_counts_once(spark, scratch):
+    """A stop after a batch was stored, but before the stream noted it, makes the batch run again."""
+    u = _users(spark)
+    incoming, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    waves = [[(1, 60, hours(-1))], [(1, 30, hours(-2)), (2, 10, hours(-3)), (2, 10, hours(-3))]]
+    for i, rows in enumerate(waves):
+        sessions(spark, rows).coalesce(1).write.parquet(f"{incoming}/wave={i}")
+        S.start_rollup_stream(spark, S.STUDY, f"{incoming}/*", u, out, ckpt).awaitTermination()
+    for note in (f"{ckpt}/commits/1", f"{ckpt}/commits/.1.crc"):
+        os.remove(note)
+    S.start_rollup_stream(spark, S.STUDY, f"{incoming}/*", u, out, ckpt).awaitTermination()
+    assert len(VersionedStore(spark, out).versions("batch-000000000001")) == 2
+    (row,) = S.current_rollup(spark, S.STUDY, out).collect()
+    assert (row.school_id, row.users_with_study, row.total_duration_seconds, row.avg_duration_seconds) == (10, 2, 110, 27.5)
+
+
+def test_accounts_are_summed_up_before_the_shuffle(spark):
+    rows = spark.createDataFrame([(1, 1, 3, None, None)], "user_id bigint, rows_now bigint, rows_ever bigint, latest timestamp, earliest timestamp")
+    plan = S.school_changes(rows, _users(spark), S.LOGINS)._jdf.queryExecution().executedPlan().toString()
+    shuffled = [part.splitlines()[1] for part in plan.split("Exchange hashpartitioning(user_id")[1:]]
+    activity = [line for line in shuffled if "rows_now" in line]
+    assert len(activity) == 1 and "partial_sum(rows_now" in activity[0]
+
+
+def test_stream_without_tracked_users_goes_on(spark, scratch):
+    incoming, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    for i in range(2):
+        logins(spark, [(1, hours(-1))]).coalesce(1).write.parquet(f"{incoming}/wave={i}")
+        S.start_rollup_stream(spark, S.LOGINS, f"{incoming}/*", users(spark, []), out, ckpt).awaitTermination()
+    assert S.current_rollup(spark, S.LOGINS, out).count() == 0
