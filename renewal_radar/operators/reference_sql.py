@@ -553,12 +553,14 @@ def _known_then(table: str, column: str) -> str:
     return f"(SELECT * FROM {table} WHERE NOT coalesce({column} > {_DAY_BEFORE} AND {column} <= {AS_OF}, false))"
 
 
-_ALERTS_BEFORE = (
-    with_pipeline("SELECT school_id, alert_type, severity FROM alerts")
-    .replace(AS_OF, _DAY_BEFORE)
-    .replace("FROM logins l", f"FROM {_known_then('logins', 'last_active')} l")
-    .replace("FROM study_sessions s", f"FROM {_known_then('study_sessions', 'created_at')} s")
-)
+def _night_before(sql: str) -> str:
+    """The same statement at the clock of the night before, over what was known then."""
+    then = sql.replace(AS_OF, _DAY_BEFORE)
+    then = then.replace("FROM logins l", f"FROM {_known_then('logins', 'last_active')} l")
+    return then.replace("FROM study_sessions s", f"FROM {_known_then('study_sessions', 'created_at')} s")
+
+
+_ALERTS_BEFORE = _night_before(with_pipeline("SELECT school_id, alert_type, severity FROM alerts"))
 ALERT_CHANGES = f"""
 SELECT school_id, alert_type, coalesce(n.severity, b.severity) AS severity,
   CASE WHEN b.severity IS NULL THEN 'new' WHEN n.severity IS NULL THEN 'resolved' ELSE 'continuing' END AS change,
@@ -567,3 +569,20 @@ FROM ({with_pipeline("SELECT school_id, alert_type, severity FROM alerts")}) n
 FULL JOIN ({_ALERTS_BEFORE}) b USING (school_id, alert_type)
 JOIN ({with_pipeline("SELECT school_id, school_name, days_to_expire FROM mart")}) m USING (school_id)
 """
+RUN_RELEASES = f"""
+SELECT timezone('UTC', {AS_OF}) AS clock, output, rows, true AS is_current FROM ({TRANSFORM_PUBLISH})
+UNION ALL SELECT timezone('UTC', {_DAY_BEFORE}), output, rows, false FROM ({_night_before(TRANSFORM_PUBLISH)})"""
+
+_AGE = "(a.{date} IS NOT NULL AND " + days_sql(AS_OF, "a.{date}") + " BETWEEN 0 AND 90)"
+ACCOUNT_USAGE = with_pipeline(
+    f"""SELECT school_id, role, count(*)::BIGINT AS accounts, count(*) FILTER (logged_in)::BIGINT AS logged_in,
+  count(*) FILTER (studied)::BIGINT AS studied, count(*) FILTER (recent_login OR recent_study)::BIGINT AS recently_used,
+  count(*) FILTER (NOT logged_in AND NOT studied)::BIGINT AS never_used
+FROM (SELECT school_id, CASE WHEN user_type_id = 1 THEN 'siswa' WHEN user_type_id IN (4, 5) THEN 'guru' ELSE 'lainnya' END AS role,
+    id IN (SELECT user_id FROM logins) AS logged_in,
+    id IN (SELECT user_id FROM study_sessions WHERE duration > 0) AS studied,
+    id IN (SELECT user_id FROM logins a WHERE {_AGE.format(date="last_active")}) AS recent_login,
+    id IN (SELECT user_id FROM study_sessions a WHERE duration > 0 AND {_AGE.format(date="created_at")}) AS recent_study
+  FROM users WHERE dummy = false AND school_id IN (SELECT id FROM clean_schools))
+GROUP BY school_id, role"""
+)

@@ -22,11 +22,11 @@ from renewal_radar import schemas
 from renewal_radar.functions.expressions import ts_literal
 from renewal_radar.functions.ordering import global_position
 from renewal_radar.operators import alerts as A
-from renewal_radar.operators import cleaning, cube, digest, history, insights, mart, notifications, reach, rollups, serving
+from renewal_radar.operators import accounts, cleaning, cube, digest, history, insights, mart, notifications, reach, rollups, serving
 from renewal_radar.schemas import SCHOOL_COLUMNS
 from renewal_radar.session import use_utc
 from renewal_radar.settings import DEFAULT_SETTINGS, Settings
-from renewal_radar.plans import dashboard, nightly
+from renewal_radar.plans import dashboard, nightly, releases
 from renewal_radar.sources import publish
 from renewal_radar.sources.store import VersionedStore, run_folder
 from renewal_radar.sources.tables import Sources, read_sources
@@ -46,6 +46,14 @@ def _alerts(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT_S
     return A.alerts(_mart(spark, source_dir, settings), settings)
 
 
+def _stored_mart(store: VersionedStore, scored: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> tuple[DataFrame, DataFrame]:
+    """The mart and its alerts written once and read back, for jobs that use them several times."""
+    written = store.write(publish.MART_PARQUET, scored, count=False)
+    scored = store.read(publish.MART_PARQUET, schemas.MART, path=written.path)
+    written = store.write(publish.ALERTS_PARQUET, A.alerts(scored, settings), count=False)
+    return scored, store.read(publish.ALERTS_PARQUET, schemas.ALERTS, path=written.path)
+
+
 # --- sources and rollups ---------------------------------------------------------------
 
 
@@ -419,8 +427,8 @@ def school_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_digest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The digest as one nested row (summary, counts, top ten alerts)."""
-    scored = _mart(spark, source_dir)
-    return digest.daily_digest(scored, A.alerts(scored))
+    store = VersionedStore(spark, f"{run_folder(spark, 'daily_digest')}/out")
+    return digest.daily_digest(*_stored_mart(store, _mart(spark, source_dir)))
 
 
 # --- lake, publishing and daily runs ------------------------------------------------
@@ -566,6 +574,24 @@ def monthly_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     return reach.monthly_reach(reach.stored_summaries(spark, root), s.schools)
 
 
+def account_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Real accounts per clean school and role, and how many of them are used, from activity stored by account."""
+    s, root = _sources(spark, source_dir), run_folder(spark, "account_usage")
+    label = root.rsplit("/", 1)[-1].replace("-", "_")
+    stored = accounts.store_by_account(spark, root, label, s.users, s.logins, s.study_sessions)
+    return accounts.account_usage(spark, stored, s.schools)
+
+
+def run_releases(spark: SparkSession, source_dir: str, nights: int = 3, keep: int = 2) -> DataFrame:
+    """Publish the last ``nights`` nights, oldest first, and count the outputs of the releases that are kept."""
+    s, as_of = _sources(spark, source_dir), DEFAULT_SETTINGS.as_of_utc
+    published = releases.Releases(spark, run_folder(spark, "run_releases"), keep)
+    for days in reversed(range(nights)):
+        clock = as_of - timedelta(days=days)
+        published.publish(releases.sources_at(s, clock, as_of), DEFAULT_SETTINGS.with_as_of(clock))
+    return releases.release_rows(published)
+
+
 def alert_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alerts that are new, continuing or resolved since the night before."""
     s = _sources(spark, source_dir)
@@ -644,8 +670,7 @@ def digest_json_export(spark: SparkSession, source_dir: str) -> DataFrame:
     store = VersionedStore(spark, f"{run_folder(spark, 'digest_json_export')}/out")
     s = _sources(spark, source_dir)
     inputs = mart.lake_inputs(s.schools, s.users, s.logins, s.study_sessions)
-    scored = mart.mart_from_lake(inputs)
-    alerted = A.alerts(scored)
+    scored, alerted = _stored_mart(store, mart.mart_from_lake(inputs))
     report = cleaning.cleaning_report(
         inputs.school_master, inputs.user_counts, inputs.login_rollup, inputs.study_rollup, scored, alerted
     )

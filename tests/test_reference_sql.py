@@ -20,6 +20,8 @@ PAIRS = {
     "user_counts": R.USER_COUNTS,
     "selection_cube": R.SELECTION_CUBE,
     "alert_changes": R.ALERT_CHANGES,
+    "account_usage": R.ACCOUNT_USAGE,
+    "run_releases": R.RUN_RELEASES,
     "login_rollup": R.LOGIN_ROLLUP,
     "study_rollup": R.STUDY_ROLLUP,
     "drop_soft_deleted": R.DROP_SOFT_DELETED,
