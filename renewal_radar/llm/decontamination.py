@@ -1,9 +1,8 @@
 """Finds benchmark passages in training texts and removes them.
 
 A benchmark item's windows of ten consecutive words are normalised, hashed and sent
-to every task as a set. A text is scanned in two steps: first its words in blocks of
-half a window, since a passage that is there must fill a whole block; then, only in
-texts with a known block, every window. Hits are confirmed on the words themselves.
+to every task as a set. Every window of a text is hashed and looked up there, without
+being written out. Only windows with a known hash go on, to be confirmed on their words.
 """
 
 from __future__ import annotations
@@ -14,8 +13,10 @@ from pyspark.sql import functions as F
 from renewal_radar.llm.tables import read_table
 
 WINDOW = 10
-#: Hashes that are sent to every task, at most. Windows of a larger benchmark are joined by a shuffle.
-MOST_HASHES = 200_000
+#: Hashes that are sent to every task, at most (about 200 MB). For a larger benchmark all windows are shuffled.
+MOST_HASHES = 8_000_000
+#: Passages that are sent to every task for confirming, at most. Beyond that, windows with a known hash are shuffled.
+MOST_PASSAGES = 200_000
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Words are runs of ASCII letters, digits and all characters beyond ASCII.
@@ -39,12 +40,6 @@ def item_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     return windows.groupBy("passage", "length").agg(F.collect_set("item_id").alias("items"))
 
 
-def _known(rows: DataFrame, column: Column) -> str | None:
-    """The distinct hashes as an SQL list, or None if there are more than MOST_HASHES."""
-    found = [r[0] for r in rows.select(column.alias("hash")).distinct().limit(MOST_HASHES + 1).collect()]
-    return ", ".join(f"{h}L" for h in sorted(found)) if len(found) <= MOST_HASHES else None
-
-
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Where benchmark passages occur: doc_id, n_words, hit_words (ascending word numbers from 1) and items.
 
@@ -53,29 +48,24 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     Null texts, and texts and items without words, have no hits. Rows that repeat both doc_id
     and number of words come back as one. Items without an id mark words but aren't listed.
     """
-    windows = item_windows(benchmark, window)
-    lengths = sorted(r[0] for r in windows.select("length").distinct().collect())
+    windows = item_windows(benchmark, window).withColumn("hash", F.xxhash64("passage"))
+    lengths = sorted(r[0] for r in windows.select("length").distinct().collect())  # at most ``window`` numbers
     docs = docs.select("doc_id", words_of(F.col("text")).alias("words")).withColumn("n_words", F.size("words"))
     if not lengths:
         return docs.select("doc_id", "n_words", F.array().cast("array<int>").alias("hit_words"), F.array().cast("array<string>").alias("items")).distinct()
-    # Any window of 2 * block - 1 words or more covers a whole block, wherever the text's blocks begin.
-    block = (lengths[0] + 1) // 2
-    blocks = windows.select(F.explode(F.transform(F.sequence(F.lit(1), F.col("length") - block + 1), lambda i: F.slice("passage", i, block))).alias("part"))
-    known_blocks, known_windows = _known(blocks, F.xxhash64("part")), _known(windows, F.xxhash64("passage"))
-    small = known_blocks is not None and known_windows is not None
-    found = []
-    for length in lengths:
-        known = f"xxhash64(slice(words, i, {length})) IN ({known_windows})" if small else "true"
-        found.append(
-            f"transform(filter(sequence(1, greatest(n_words - {length - 1}, 1)), i -> i + {length - 1} <= n_words AND {known}), "
-            f"i -> struct(i AS start, slice(words, i, {length}) AS passage))"
-        )
-    hits = f"concat({', '.join(found)})"
-    if small:
-        likely = f"exists(sequence(1, greatest(n_words, 1), {block}), i -> xxhash64(slice(words, i, {block})) IN ({known_blocks}))"
-        hits = f"CASE WHEN {likely} THEN {hits} END"
-    rows = docs.select("doc_id", "n_words", F.explode_outer(F.expr(hits)).alias("hit")).select("doc_id", "n_words", "hit.start", "hit.passage")
-    matched = rows.join(F.broadcast(windows) if small else windows, "passage", "left").where("length IS NOT NULL OR start IS NULL OR start = 1")
+    hashes = windows.select("hash").distinct()
+    n_hashes = hashes.count()
+    # Place 0 stands for the text itself, which keeps texts without hits. Its hash only spreads these rows.
+    places = docs.withColumn("size", F.explode(F.array(*map(F.lit, lengths)))).withColumn(
+        "start", F.explode(F.sequence(F.lit(0), F.greatest(F.col("n_words") - F.col("size") + 1, F.lit(0))))
+    )
+    here = F.slice("words", F.greatest("start", F.lit(1)), F.col("size"))
+    places = places.withColumn("hash", F.when(F.col("start") > 0, F.xxhash64(here)).otherwise(F.xxhash64("doc_id", "n_words")))
+    if n_hashes <= MOST_HASHES:
+        known = F.broadcast(hashes.withColumn("known", F.lit(True)))
+        places = places.join(known, "hash", "left").where("known OR start = 0")
+    rows = places.select("doc_id", "n_words", "start", "hash", F.when(F.col("start") > 0, here).alias("passage"))
+    matched = rows.join(F.broadcast(windows) if n_hashes <= MOST_PASSAGES else windows, ["hash", "passage"], "left").where("length IS NOT NULL OR start = 0")
     covered = F.when(F.col("length").isNotNull(), F.sequence("start", F.col("start") + F.col("length") - 1))
     return matched.groupBy("doc_id", "n_words").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list(covered)))).alias("hit_words"),

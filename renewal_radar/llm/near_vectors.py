@@ -22,7 +22,7 @@ from renewal_radar.llm.tables import read_table, stored
 from renewal_radar.llm.workers import ship_package
 
 LEAST_COSINE = 0.95
-#: There is a pivot for about this many vectors, and at most MOST_PIVOTS. More pivots help
+#: There is a pivot for about this many vectors of one length, and at most MOST_PIVOTS. More pivots help
 #: where the vectors form clusters; the result is the same for any number.
 VECTORS_PER_PIVOT = 8192
 MOST_PIVOTS = 1024
@@ -57,10 +57,11 @@ def links_between(vectors: np.ndarray, copies: np.ndarray, rows: np.ndarray, oth
     counts = np.zeros(len(rows), dtype=np.int64)
     one, other = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     quick = vectors[others].astype(np.float32).T
+    margin = (vectors.shape[1] + 4) * np.finfo(np.float32).eps
     for low in range(0, len(rows), STEP):
         part = rows[low : low + STEP]
-        # Single precision finds the rows with any link, double precision decides.
-        near = vectors[part].astype(np.float32) @ quick >= least - 1e-5
+        # Single precision finds the rows with any link, double precision decides. Rounding errors add up with the length.
+        near = vectors[part].astype(np.float32) @ quick >= least - margin
         near &= others != part[:, None]
         some = np.flatnonzero(near.any(axis=1))
         if len(some):
@@ -102,8 +103,8 @@ def vector_groups(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> Dat
     ``vectors`` has vec_id and embedding (an array of numbers). ``n_links`` counts the other
     vectors with a cosine of at least ``least_cosine``, ``component_id`` is the smallest vec_id
     that links lead to, itself included, and ``kept`` marks that vector. A vector that is null,
-    empty or zero, holds a null or a number that isn't finite, or is shorter or longer than most,
-    links with nothing. So does a row without a vec_id; its component_id is null and it is kept.
+    empty or zero, or holds a null or a number that isn't finite, links with nothing. So does a row
+    without a vec_id; its component_id is null and it is kept. Vectors of different lengths never link.
     """
     ship_package(vectors.sparkSession)
     single = isinstance(vectors.schema["embedding"].dataType, ArrayType) and vectors.schema["embedding"].dataType.elementType == FloatType()
@@ -112,24 +113,34 @@ def vector_groups(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> Dat
     largest = F.array_max(F.transform("embedding", lambda x: F.abs(x)))  # NaN counts as larger than any number
     whole = (largest > 0) & (largest < float("inf")) & ~F.exists("embedding", lambda x: x.isNull()) & F.col("vec_id").isNotNull()
     vectors = vectors.withColumn("usable", F.coalesce(whole, F.lit(False)))
-    common = vectors.where("usable").groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = common["size"] if common else 0
-    vectors = vectors.withColumn("usable", F.col("usable") & (F.size("embedding") == size))
     usable = vectors.where("usable").drop("usable")
     classes = stored(usable.groupBy("embedding").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies")), "vectors")
-    n = classes.count()
-    picked = classes.orderBy(F.xxhash64("class_id"), "class_id").limit(min(MOST_PIVOTS, -(-n // VECTORS_PER_PIVOT)))
-    pivots = unit_rows(np.array([r[0] for r in picked.select("embedding").collect()], dtype=np.float64).reshape(-1, max(size, 1)))
+    size = F.size("embedding").alias("size")
+    shares = classes.groupBy(size).agg(F.least(F.lit(MOST_PIVOTS), F.ceil(F.count("*") / VECTORS_PER_PIVOT)).alias("n"))
+    place = F.xxhash64("class_id")
+    picked = (
+        classes.select("*", size).join(F.broadcast(shares), "size")  # one row for each length
+        .groupBy("size", F.pmod(place, "n")).agg(F.min_by("embedding", F.struct(place, "class_id")).alias("pivot"))
+    )
+    pivots, first_cell = {}, {}
+    for row in picked.groupBy("size").agg(F.collect_list("pivot").alias("pivots")).collect():  # at most MOST_PIVOTS for each length
+        first_cell[row.size] = sum(map(len, pivots.values()))
+        pivots[row.size] = unit_rows(np.array(row.pivots, dtype=np.float64))
     reach = float(np.sqrt(max(0.0, 2 - 2 * least_cosine)))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            raw = batch.column("embedding").flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(batch.num_rows, -1)
-            home, visits = cells_of(unit_rows(raw), pivots, reach)
-            cells = pa.ListArray.from_arrays(np.r_[0, np.cumsum(visits.sum(axis=1))].astype(np.int32), np.nonzero(visits)[1].astype(np.int32))
-            data = pa.array([v.tobytes() for v in raw], pa.binary())
-            names = ["vec_id", "copies", "vector", "home", "cells"]
-            yield pa.RecordBatch.from_arrays([batch.column("class_id"), batch.column("copies"), data, pa.array(home.astype(np.int32)), cells], names)
+            sizes = np.diff(batch.column("embedding").offsets.to_numpy())
+            for size in np.unique(sizes).tolist():
+                part = batch.filter(pa.array(sizes == size))
+                raw = part.column("embedding").flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(part.num_rows, size)
+                home, visits = cells_of(unit_rows(raw), pivots[size], reach)
+                cells = (np.nonzero(visits)[1] + first_cell[size]).astype(np.int32)
+                cells = pa.ListArray.from_arrays(np.r_[0, np.cumsum(visits.sum(axis=1))].astype(np.int32), cells)
+                data = pa.array([v.tobytes() for v in raw], pa.binary())
+                home = pa.array((home + first_cell[size]).astype(np.int32))
+                names = ["vec_id", "copies", "vector", "home", "cells"]
+                yield pa.RecordBatch.from_arrays([part.column("class_id"), part.column("copies"), data, home, cells], names)
 
     places = stored(
         classes.mapInArrow(placed, "vec_id bigint, copies bigint, vector binary, home int, cells array<int>"), "placed"

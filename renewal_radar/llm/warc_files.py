@@ -51,6 +51,10 @@ class Chunk:
     last: bool
 
 
+class CutFile(ValueError):
+    """A file ends inside a record."""
+
+
 @dataclass
 class _Source:
     """The unpacked bytes of a gzip file of many members, or of a plain file, with as little as needed in memory."""
@@ -83,15 +87,24 @@ class _Source:
         while (at := self.held.find(mark)) < 0:
             if not self._more():
                 if self.held.strip():
-                    raise ValueError("the file ends inside a record")
+                    raise CutFile
+                return b""
+        return self.take(at + len(mark))
+
+    def until_within(self, mark: bytes, most: int) -> bytes:
+        """Everything up to and with ``mark`` if it is in the next ``most`` bytes, else nothing."""
+        while (at := self.held.find(mark, 0, most)) < 0:
+            if len(self.held) >= most:
                 return b""
+            if not self._more():
+                raise CutFile
         return self.take(at + len(mark))
 
     def take(self, n: int) -> bytes:
         """The next ``n`` bytes, or fewer if a chunk is reached first."""
         while len(self.held) < min(n, CHUNK):
             if not self._more():
-                raise ValueError("the file ends inside a record")
+                raise CutFile
         n = min(n, max(CHUNK, len(self.held)))
         data = bytes(self.held[:n])
         del self.held[:n]
@@ -106,27 +119,34 @@ def _fields(head: bytes) -> dict[str, str]:
 def read_chunks(read: Callable[[int], bytes]) -> Iterator[Chunk]:
     """The chunks of all records, in order; a record without payload has one empty chunk.
 
-    The payload of an HTTP record is its body, that of any other record its whole block.
+    The payload of an HTTP record is its body, that of any other record its whole block. An HTTP
+    record without a blank line in its first megabyte has no header, so all of it is payload. If
+    the file ends inside a record, what there is of its payload comes without a ``last`` chunk.
     """
     source, record = _Source(read), 0
-    while head := source.until(b"\r\n\r\n"):
-        if not head.lstrip().startswith(b"WARC/"):
-            raise ValueError("not a WARC record")
-        fields = _fields(head.lstrip())
-        left, http = int(fields["content-length"]), {}
-        if fields.get("content-type", "").startswith("application/http"):
-            inner = source.until(b"\r\n\r\n")
-            http, left = _fields(inner), left - len(inner)
-        seen, so_far, number = hashlib.sha256(), 0, 0
-        while True:
-            data = source.take(min(left, CHUNK)) if left else b""
-            left -= len(data)
-            so_far += len(data)
-            seen.update(data)
-            yield Chunk(record, fields, http, number, data, so_far, seen.copy().hexdigest(), not left)
-            number += 1
-            if not left:
-                break
-        if source.take(4) != b"\r\n\r\n":
-            raise ValueError("a record is longer than its header says")
-        record += 1
+    try:
+        while head := source.until(b"\r\n\r\n"):
+            if not head.lstrip().startswith(b"WARC/"):
+                raise ValueError("not a WARC record")
+            fields = _fields(head.lstrip())
+            yield from _payload(source, record, fields)
+            if source.take(4) != b"\r\n\r\n":
+                raise ValueError("a record is longer than its header says")
+            record += 1
+    except CutFile:
+        return
+
+
+def _payload(source: _Source, record: int, fields: dict[str, str]) -> Iterator[Chunk]:
+    left, http = int(fields["content-length"]), {}
+    if fields.get("content-type", "").startswith("application/http"):
+        inner = source.until_within(b"\r\n\r\n", min(left, CHUNK))
+        http, left = _fields(inner), left - len(inner)
+    seen, so_far, number = hashlib.sha256(), 0, 0
+    while left or not number:
+        data = source.take(min(left, CHUNK))
+        left -= len(data)
+        so_far += len(data)
+        seen.update(data)
+        yield Chunk(record, fields, http, number, data, so_far, seen.copy().hexdigest(), not left)
+        number += 1

@@ -80,7 +80,8 @@ def read_archives(paths: DataFrame) -> DataFrame:
     ``record`` numbers the records of a file and ``chunk`` the chunks of a record, from 0.
     ``bytes_so_far`` and ``digest`` (SHA-256) cover the payload up to the chunk's end, so the row
     with ``last`` has them for the whole payload. ``stated_digest`` and ``stated_bytes`` are what
-    the headers say, which is all that there is of a revisit's payload.
+    the headers say, which is all that there is of a revisit's payload. A record that its file cuts
+    off has no row with ``last``.
     """
     ship_package(paths.sparkSession)
 
@@ -93,9 +94,10 @@ def read_archives(paths: DataFrame) -> DataFrame:
             with files.open_input_stream(name, compression=None) as file:
                 for c in read_chunks(file.read):
                     f = c.fields
-                    stated = int(c.http_fields.get("content-length", -1))
+                    stated = c.http_fields.get("content-length", "")
+                    stated = int(stated) if stated.isascii() and stated.isdigit() and len(stated) < 19 else None
                     row = (path, c.record, f.get("warc-record-id"), f.get("warc-type"), f.get("warc-target-uri"), f.get("warc-refers-to"))
-                    row += (f.get("warc-payload-digest"), stated if stated >= 0 else None, c.number, c.data, c.bytes_so_far, c.digest, c.last)
+                    row += (f.get("warc-payload-digest"), stated, c.number, c.data, c.bytes_so_far, c.digest, c.last)
                     waiting.append(row)
                     size += len(c.data)
                     if size > 4 << 20 or len(waiting) >= 2000:

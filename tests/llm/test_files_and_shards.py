@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 from collections import Counter
@@ -35,6 +36,13 @@ def test_vector_groups_match_brute_force(spark, monkeypatch, block, per_pivot):
     assert found == expected | {i: (0, i, True) for i in range(len(unit), len(rows))}
 
 
+def test_vectors_link_within_each_length(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [2.0, 0.1, 0.0]), (5, [2.0, 0.0, 0.0]), (6, [0.0, 1.0]), (7, [3.0])]
+    found = near_vectors.vector_groups(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+    groups = {r.vec_id: (r.n_links, r.component_id) for r in found.collect()}
+    assert groups == {1: (1, 1), 2: (1, 1), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6), 7: (0, 7)}
+
+
 def test_no_vectors(spark):
     assert near_vectors.vector_groups(spark.createDataFrame([], "vec_id bigint, embedding array<double>")).count() == 0
 
@@ -140,3 +148,28 @@ def test_large_record_comes_in_chunks():
     assert b"".join(c.data for c in first) == payload and len(first) > 2 and max(len(c.data) for c in first) <= 2 * warc_files.CHUNK
     assert all(c.digest == hashlib.sha256(payload[: c.bytes_so_far]).hexdigest() for c in first)
     assert [len(c.data) for c in chunks if c.record > 0] == [0, 10] and [c.last for c in chunks].count(True) == 3
+
+
+def _record(block: bytes, kind: str = "application/http; msgtype=response") -> bytes:
+    return warc_files.record_head({"WARC-Type": "response", "Content-Type": kind}, len(block)) + block + b"\r\n\r\n"
+
+
+def test_http_records_without_a_body_or_header_end():
+    blocks = [b"", b"HTTP/1.1 200 OK\r\nContent-Length: 5", b"HTTP/1.1 204 No Content\r\n\r\n", b"HTTP/1.1 200 OK\r\n\r\nbody", b"x" * (3 * warc_files.CHUNK)]
+    file = io.BytesIO(b"".join(map(_record, blocks)))
+    payloads = {}
+    for c in warc_files.read_chunks(file.read):
+        payloads[c.record] = payloads.get(c.record, b"") + c.data
+        assert not c.last or c.digest == hashlib.sha256(payloads[c.record]).hexdigest()
+    assert list(payloads.values()) == [b"", blocks[1], b"", b"body", blocks[4]]
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_cut_off_files_give_what_they_have(packed):
+    data = _record(b"HTTP/1.1 200 OK\r\n\r\nfirst") + _record(b"HTTP/1.1 200 OK\r\n\r\nsecond")
+    data = gzip.compress(data) if packed else data
+    for end in range(len(data)):
+        file = io.BytesIO(data[:end])
+        whole = [c.data for c in warc_files.read_chunks(file.read) if c.last]
+        assert whole in ([], [b"first"], [b"first", b"second"])
+    assert whole == [b"first", b"second"]

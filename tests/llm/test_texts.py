@@ -60,9 +60,10 @@ def test_without_duplicates_keeps_columns_and_rows_without_id(spark):
     assert near_duplicates.duplicate_groups(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("most_hashes", [200_000, 3])
-def test_benchmark_hits_by_set_and_by_shuffle(spark, monkeypatch, most_hashes):
+@pytest.mark.parametrize("most_hashes, most_passages", [(1000, 1000), (1000, 3), (3, 3)])
+def test_benchmark_hits_by_set_and_by_shuffle(spark, monkeypatch, most_hashes, most_passages):
     monkeypatch.setattr(decontamination, "MOST_HASHES", most_hashes)
+    monkeypatch.setattr(decontamination, "MOST_PASSAGES", most_passages)
     passage = _words(14, 7)
     benchmark = spark.createDataFrame([(7, " ".join(passage)), (12, "Short Item"), (13, "..."), (14, None), (15, " ".join(passage[:10]))], "item_id bigint, text string")
     texts = {
