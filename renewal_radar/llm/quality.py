@@ -25,8 +25,10 @@ from renewal_radar.llm.workers import ship_package
 
 #: Labelled documents that the model is fitted on, at most.
 TRAINING_DOCUMENTS = 6000
-#: Lines of one document that the model is fitted on, at most.
+#: Lines of one document that the model is fitted on, at most. A longer document gives runs of
+#: TRAINING_RUN lines, spread evenly from its first line to its last.
 TRAINING_LINES = 200
+TRAINING_RUN = 20
 #: Documents below this score are rejected.
 LEAST_SCORE = 0.3
 
@@ -88,18 +90,26 @@ def fit_model(bands: np.ndarray, text: np.ndarray, size: np.ndarray, good: np.nd
     return QualityModel(field, float(slope), float(level))
 
 
+def spread_lines(n: int) -> np.ndarray:
+    """The numbers of the lines that the model is fitted on, of a document with ``n`` lines."""
+    if n <= TRAINING_LINES:
+        return np.arange(n)
+    starts = np.linspace(0, n - TRAINING_RUN, TRAINING_LINES // TRAINING_RUN).astype(np.int64)
+    return (starts[:, None] + np.arange(TRAINING_RUN)).ravel()
+
+
 def _training_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in text_slices(batch.column("text")):
             lines = lines_of(texts)
             for k in range(len(texts)):
                 low, high = np.searchsorted(lines.text, [k, k + 1])
-                high = min(high, low + TRAINING_LINES)
+                used = low + spread_lines(high - low)
                 yield pa.record_batch(
                     {
                         "good": batch.column("good").slice(texts.first + k, 1),
-                        "size": pa.array([lines.size[low:high].astype(np.int64)], pa.list_(pa.int64())),
-                        "bands": pa.array([lines.bands[low:high].tobytes()], pa.binary()),
+                        "size": pa.array([lines.size[used].astype(np.int64)], pa.list_(pa.int64())),
+                        "bands": pa.array([lines.bands[used].tobytes()], pa.binary()),
                     }
                 )
 

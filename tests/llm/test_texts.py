@@ -154,6 +154,22 @@ def test_quality_model_tells_junk_from_prose(spark):
     assert quality.score(docs, untrained).where("score = 0.5").count() == 80
 
 
+@pytest.mark.parametrize("n", [0, 1, 199, 200, 201, 5000])
+def test_long_documents_train_from_first_to_last_line(n):
+    used = quality.spread_lines(n).tolist()
+    assert used == sorted(set(used)) and len(used) == min(n, 200)
+    assert n == 0 or (used[0] == 0 and used[-1] == n - 1)
+
+
+def test_junk_late_in_long_documents_is_learnt(spark):
+    junk = "BUY!! NOW!! $$$ ### CLICK!! HERE!! ***"
+    rows = [(i, "\n".join([CLEAN] * 300 + [CLEAN if i % 2 else junk] * 300), i % 2) for i in range(20)]
+    docs = spark.createDataFrame(rows, DOCS + ", quality int")
+    model = quality.train(docs, docs.select("doc_id", "quality"))
+    scored = quality.score(spark.createDataFrame([(1, CLEAN), (2, junk)], DOCS), model).collect()
+    assert {r.doc_id: r.predicted for r in scored} == {1: 1, 2: 0}
+
+
 def test_language_by_nearest_centroid(spark):
     texts = {"en": "the cat and the dog with that thing", "de": "der hund und die katze nicht schlecht ich", "fr": "le chien et la chatte dans cette maison"}
     rows = [(i, f"{t} {w}", lang) for i, w in enumerate(_words(20, 2)) for lang, t in texts.items()]
