@@ -43,6 +43,19 @@ def test_vectors_link_within_each_length(spark):
     assert groups == {1: (1, 1), 2: (1, 1), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6), 7: (0, 7)}
 
 
+def test_each_vector_is_stored_in_one_block_however_many_it_meets(spark, monkeypatch):
+    kept, stored = {}, near_vectors.stored
+    monkeypatch.setattr(near_vectors, "stored", lambda df, purpose: kept.setdefault(purpose, stored(df, purpose)))
+    monkeypatch.setattr(near_vectors, "BLOCK", 50)
+    monkeypatch.setattr(near_vectors, "VECTORS_PER_PIVOT", 100)
+    points = np.random.default_rng(5).normal(size=(400, 16))
+    found = near_vectors.vector_groups(spark.createDataFrame(list(enumerate(points.tolist())), "vec_id bigint, embedding array<double>"))
+    assert found.count() == 400
+    blocks = kept["blocks"].collect()
+    assert len(blocks) >= 8
+    assert sorted(np.frombuffer(b"".join(b.ids for b in blocks), np.int64)) == list(range(400))
+
+
 def test_no_vectors(spark):
     assert near_vectors.vector_groups(spark.createDataFrame([], "vec_id bigint, embedding array<double>")).count() == 0
 
