@@ -29,6 +29,8 @@ TRAINING_DOCUMENTS = 6000
 #: TRAINING_RUN lines, spread evenly from its first line to its last.
 TRAINING_LINES = 200
 TRAINING_RUN = 20
+#: Bad shares below this count as equal when the score is fitted, so that perfect documents don't set its scale.
+CLEAN_SHARE = 0.01
 #: Documents below this score are rejected.
 LEAST_SCORE = 0.3
 
@@ -77,9 +79,11 @@ def fit_model(bands: np.ndarray, text: np.ndarray, size: np.ndarray, good: np.nd
     chance, _ = marginals(fit(applies, text, bad, chained=False, rounds=100), applies, text)
     worst = np.zeros(len(good))
     np.maximum.at(worst, text, chance)
-    bad = bad * ((chance >= 0.1) | (chance == worst[text]))
+    usual = bad.mean() if len(bad) else 0.0
+    telling = chance * (1 - usual) >= 2 * usual * (1 - chance)  # at least twice the odds of any line to be in a bad document
+    bad = bad * (telling | (chance == worst[text]))
     field = fit(applies, text, bad, chained=True)
-    x = _odds(bad_shares(field, bands, text, size, len(good)))
+    x = _odds(np.maximum(bad_shares(field, bands, text, size, len(good)), CLEAN_SHARE))
     slope, level = 0.0, 0.0
     for _ in range(50):  # logistic regression by Newton's method
         p = 1 / (1 + np.exp(-(level + slope * x)))
