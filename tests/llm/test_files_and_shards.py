@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 from renewal_radar.llm import near_duplicates, near_vectors, packing, sharding, token_blocks, token_files, warc_files, web_archive
-from renewal_radar.llm.word_encoder import word_encoder
+from renewal_radar.llm.word_encoder import WordEncoder, word_encoder
 
 
 @pytest.mark.parametrize("block, per_pivot", [(8192, 8192), (30, 25)])
@@ -77,6 +78,27 @@ def test_words_give_the_ids_of_whole_texts():
     encoder = word_encoder(token_files.default_tokenizer())
     whole = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in ODD_TEXTS]
     assert [np.frombuffer(t, "<u4").tolist() for t in encoder.encode(pa.array(ODD_TEXTS))] == whole
+    for _ in range(2):  # new words, then remembered ones
+        assert encoder.lengths(pa.array(ODD_TEXTS)).tolist() == [len(ids) for ids in whole]
+
+
+def _allocated(run) -> tuple[int, int]:
+    """The bytes that are still held after a call, and the most held during it."""
+    tracemalloc.start()
+    try:
+        run()
+        return tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+
+def test_counting_ids_keeps_no_words_in_memory():
+    encoder = WordEncoder(token_files.default_tokenizer())
+    words = np.random.default_rng(6).choice(list("abcdefghijklmnopé"), (40_000, 9))
+    text = pa.array([" ".join("".join(w) + "," for w in words)])
+    encoder.lengths(pa.array(["é" + " " * len(text[0].as_py())]))
+    held, _ = _allocated(lambda: encoder.lengths(text))
+    assert held < 500_000
 
 
 def test_token_files_round_trip(spark, tmp_path):
