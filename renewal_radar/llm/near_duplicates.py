@@ -10,6 +10,7 @@ Eight values on either side give 64 tables from 32 minhashes instead of 256.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +34,8 @@ MINHASHES = 2
 #: Texts that meet in one task weigh this much at most; a text weighs its shingles and 500.
 #: Larger meetings are split so that every two texts still meet in some task.
 TASK_WEIGHT = 1_000_000
+#: Up to this many sets are compared one pair after the other.
+FEW_SETS = 8
 
 _numbers = np.random.default_rng(20240131)
 FLIPS = _numbers.integers(0, 1 << 63, 2 * VALUES * MINHASHES, dtype=np.uint64)
@@ -82,9 +85,16 @@ def _signatures(width: int):
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """How many shingles sets i and j share, at [i, j] for i < j.
 
-    Shingles that many sets hold are counted by a matrix product, the others two sets at a time.
+    A few sets are merged two at a time. Among more, shingles that many sets hold are counted by
+    a matrix product, the others two sets at a time.
     """
     n, many = len(sets), max(8, len(sets) // 32)
+    shared = np.zeros((n, n), dtype=np.float32)
+    if n <= FEW_SETS:
+        for i, j in itertools.combinations(range(n), 2):
+            merged = np.sort(np.concatenate((sets[i], sets[j])), kind="stable")
+            shared[i, j] = np.count_nonzero(merged[1:] == merged[:-1])
+        return shared
     shingles = np.concatenate(sets)
     owner = np.repeat(np.arange(n), [len(s) for s in sets])
     order = np.argsort(shingles, kind="stable")
@@ -92,9 +102,8 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     first = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1]])
     holders = np.diff(np.r_[first, len(shingles)])
     run = np.repeat(np.arange(len(first)), holders)
-    shared = np.zeros((n, n), dtype=np.float32)
     common = np.cumsum(holders > many) - 1
-    columns = max(1, (4 << 20) // n)
+    columns = max(1, min((4 << 20) // n, int(common[-1]) + 1))
     place = np.flatnonzero(holders[run] > many)
     for low in range(0, int(common[-1]) + 1, columns):
         part = place[(common[run[place]] >= low) & (common[run[place]] < low + columns)]

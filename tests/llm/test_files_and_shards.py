@@ -101,6 +101,16 @@ def test_counting_ids_keeps_no_words_in_memory():
     assert held < 500_000
 
 
+@pytest.mark.parametrize("n", [2, 8, 9, 40])
+def test_overlaps_match_brute_force_in_little_memory(n):
+    draws = np.random.default_rng(n)
+    sets = [np.unique(draws.integers(0, 60, 50).astype(np.uint64)) for _ in range(n)]
+    pairs = np.triu_indices(n, 1)
+    assert near_duplicates.overlaps(sets)[pairs].tolist() == [len(np.intersect1d(sets[i], sets[j])) for i, j in zip(*pairs)]
+    _, most = _allocated(lambda: near_duplicates.overlaps(sets))
+    assert most < 1_000_000
+
+
 def test_token_files_round_trip(spark, tmp_path):
     docs = spark.createDataFrame([(3 * i, t) for i, t in enumerate(ODD_TEXTS)] + [(None, "lost")], "doc_id bigint, text string").repartition(3)
     tokenizer = token_files.default_tokenizer()
